@@ -229,8 +229,9 @@ def with_admission_month(fact: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- production
 
 
-def _production_clean(raw: DataFrame, procedures: DataFrame | None, profile: P.Profile) -> DataFrame:
+def _production_clean(raw: DataFrame, procedures: DataFrame | None, profile: P.Profile, keep=()) -> DataFrame:
     p = raw.select(
+        *[F.col(c).alias(f"_keep_{c}") for c in keep],
         facility_id("CODUNI").alias("CNES"),
         "UFMUN",
         F.coalesce(month_key_from_compact("DT_ATEND"), month_key_from_compact("CMP")).alias("COMPETENCIA"),
@@ -256,12 +257,15 @@ def _production_rules():
     ]
 
 
-def production_fact(raw: DataFrame, procedures: DataFrame | None, profile: P.Profile = P.DEFAULT) -> DataFrame:
+def production_fact(
+    raw: DataFrame, procedures: DataFrame | None, profile: P.Profile = P.DEFAULT, keep=()
+) -> DataFrame:
     """Outpatient production of the marker procedures, with service month
     (``DT_ATEND``, else the processing month ``CMP``), season and procedure
-    name. No territory filter; repeated rows stay."""
+    name. No territory filter; repeated rows stay. Raw columns named in
+    ``keep`` are carried along after the fact's own columns."""
     p = raw.filter(trimmed("PROC_ID").isin(*profile.markers))
-    p = gate(_production_clean(p, procedures, profile), _production_rules())
+    p = gate(_production_clean(p, procedures, profile, keep), _production_rules())
     return p.select(
         "CNES",
         "UFMUN",
@@ -272,6 +276,7 @@ def production_fact(raw: DataFrame, procedures: DataFrame | None, profile: P.Pro
         "CIDPRI",
         "QT_APROV",
         "VL_APROV",
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
 
 
