@@ -125,7 +125,7 @@ def facility_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return facility_history(with_lookback(Build(spark, base_dir).monitoring_table))
 
 
-_HISTORY_SQL = """, hist AS (
+HISTORY_SQL = """, hist AS (
   SELECT *,
     coalesce(list(struct_pack(COMPETENCIA := COMPETENCIA, ESTACAO_AMAZONICA := ESTACAO_AMAZONICA,
                   TOTAL_INTERNACOES := TOTAL_INTERNACOES, DIAGNOSTICO_PREDOMINANTE := DIAGNOSTICO_PREDOMINANTE,
@@ -150,7 +150,7 @@ _HISTORY_SQL = """, hist AS (
 )"""
 
 FACILITY_HISTORY_SQL = with_gold(
-    _HISTORY_SQL
+    HISTORY_SQL
     + """ SELECT CNES, COMPETENCIA,
   list_transform(h, lambda x: struct_pack(COMPETENCIA := x.COMPETENCIA, ESTACAO_AMAZONICA := x.ESTACAO_AMAZONICA,
      TOTAL_INTERNACOES := x.TOTAL_INTERNACOES, DIAGNOSTICO_PREDOMINANTE := x.DIAGNOSTICO_PREDOMINANTE,
@@ -172,7 +172,7 @@ def history_peaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 HISTORY_PEAKS_SQL = with_gold(
-    _HISTORY_SQL
+    HISTORY_SQL
     + """ SELECT CNES, COMPETENCIA, pp.COMPETENCIA AS prod_peak_month, pp.TOTAL_PRODUCAO_AP AS prod_peak_value,
   pp.PROC AS prod_peak_label, ap.COMPETENCIA AS adm_peak_month, ap.TOTAL_INTERNACOES AS adm_peak_value,
   ap.DIAGNOSTICO_PREDOMINANTE AS adm_peak_label
@@ -197,7 +197,7 @@ def abrupt_drops_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 ABRUPT_DROPS_SQL = with_gold(
-    _HISTORY_SQL
+    HISTORY_SQL
     + """ SELECT CNES, COMPETENCIA, ESTACAO_AMAZONICA, IS_UBS_FLUVIAL, TOTAL_PRODUCAO_AP AS current_production,
   hist_mean_production FROM look WHERE is_drop"""
 )
@@ -291,7 +291,7 @@ def prompt_rule_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PROMPT_RULE_CODES_SQL = with_gold(
-    _HISTORY_SQL
+    HISTORY_SQL
     + """ SELECT CNES, COMPETENCIA,
   CASE WHEN TOTAL_INTERNACOES > 0 AND DIAGNOSTICO_PREDOMINANTE IS NOT NULL THEN 'hospital' ELSE 'primary_care' END
     AS focus,
