@@ -30,6 +30,7 @@ from varzea.plans.sqlkit import (
     DATE8,
     FID,
     MONTH6,
+    NUM,
     SILVER_CTES,
     T,
     month_index as sql_month_index,
@@ -272,8 +273,7 @@ LATE_RECORD_IMPACT_SQL = (
     + f""", pc AS (
   SELECT {FID('CODUNI')} AS CNES, coalesce({MONTH6('DT_ATEND')}, {MONTH6('CMP')}) AS COMPETENCIA,
          {MONTH6('CMP')} AS CMPK, {T('PROC_ID')} AS PROC_ID,
-         coalesce(CASE WHEN regexp_full_match({T('QT_APROV')}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                  THEN TRY_CAST({T('QT_APROV')} AS DOUBLE) END, 0.0) AS QT_APROV
+         {NUM('QT_APROV')} AS QT_APROV
   FROM outpatient_production
 ), prod_late AS (
   SELECT p.*, coalesce({sql_month_index('CMPK')} - {sql_month_index('p.COMPETENCIA')} >= 2, false) AS late

@@ -171,18 +171,19 @@ def read_json_lines(
     spark: SparkSession, path: str, schema: T.StructType
 ) -> tuple[DataFrame, DataFrame]:
     """JSON lines with a declared schema. Returns ``(records, malformed)``:
-    malformed lines are kept apart as raw text instead of failing the run."""
+    malformed lines are kept apart as raw text instead of failing the run.
+
+    Lines are read as text and parsed with ``from_json`` in permissive mode,
+    so the read splits like any text file and a bad line costs only itself.
+    Blank lines are skipped.
+    """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    df = (
-        spark.read.schema(with_corrupt)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .json(path)
-    )
-    records = df.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    malformed = df.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("line")
-    )
+    lines = spark.read.text(path).filter(F.btrim(F.col("value")) != "")
+    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    parsed = lines.select(F.from_json(F.col("value"), with_corrupt, opts).alias("_r"), "value")
+    bad = F.col("_r").isNull() | F.col(f"_r.{CORRUPT_COLUMN}").isNotNull()
+    records = parsed.filter(~bad).select(*[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
+    malformed = parsed.filter(bad).select(F.col("value").alias("line"))
     return records, malformed
 
 
