@@ -11,8 +11,9 @@ from varzea.profile import MONTH_ABBREVIATIONS
 # return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\v"
 
-# A plain decimal number with optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = "0123456789"
+# Characters of a plain decimal number: digits, sign, point and exponent.
+NUMBER_CHARS = DIGITS + "+-.eE"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,23 +50,26 @@ def parent_code(c: Column | str, length: int = 2) -> Column:
     return F.substring(_col(c), 1, length)
 
 
+def only_chars(c: Column, chars: str) -> Column:
+    """Whether every character of ``c`` is in ``chars`` (a character map, no regex)."""
+    return F.translate(c, chars, "") == ""
+
+
 def to_number(c: Column | str, default: float = 0.0) -> Column:
     """Trimmed text read as a double; blank, null or unreadable gives ``default``.
 
     Only plain decimal notation is read ('12.0', '-1', '1e2'); words such as
-    'NaN' or 'Infinity' count as unreadable.
+    'NaN' or 'Infinity' and type suffixes ('1d') count as unreadable.
     """
     t = trimmed(c)
-    return F.coalesce(
-        F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")), F.lit(default)
-    )
+    return F.coalesce(F.when(only_chars(t, NUMBER_CHARS), t.try_cast("double")), F.lit(default))
 
 
 def compact_date(c: Column | str) -> Column:
     """``yyyyMMdd`` text to a date; anything else (padded, 7 digits, impossible
     day) gives null."""
     v = _col(c)
-    return F.when(v.rlike("^[0-9]{8}$"), F.try_to_date(v, "yyyyMMdd"))
+    return F.when((F.length(v) == 8) & only_chars(v, DIGITS), F.try_to_date(v, "yyyyMMdd"))
 
 
 def month_key(date: Column | str) -> Column:
@@ -77,10 +81,9 @@ def month_key_from_compact(c: Column | str) -> Column:
     """``YYYY-MM`` from the first six characters of trimmed ``YYYYMM...`` text,
     null unless they are six digits with a month from 01 to 12."""
     t = F.substring(trimmed(c), 1, 6)
-    return F.when(
-        t.rlike("^[0-9]{4}(0[1-9]|1[0-2])$"),
-        F.concat(F.substring(t, 1, 4), F.lit("-"), F.substring(t, 5, 2)),
-    )
+    month = F.substring(t, 5, 2)
+    ok = (F.length(t) == 6) & only_chars(t, DIGITS) & (month >= "01") & (month <= "12")
+    return F.when(ok, F.concat(F.substring(t, 1, 4), F.lit("-"), month))
 
 
 def month_of_key(key: Column | str) -> Column:
