@@ -191,9 +191,9 @@ adm_m AS (
               WHEN r2.DESC_DIAG IS NOT NULL THEN 'Emergentes: ' || r2.DESC_DIAG
               ELSE 'Estável' END AS SINAIS_FRACOS
   FROM adm_prio p
-  LEFT JOIN adm_rank r1 ON r1.CNES = p.CNES AND r1.COMPETENCIA = p.COMPETENCIA AND r1.r = 1
-  LEFT JOIN adm_rank r2 ON r2.CNES = p.CNES AND r2.COMPETENCIA = p.COMPETENCIA AND r2.r = 2
-  LEFT JOIN adm_rank w1 ON w1.CNES = p.CNES AND w1.COMPETENCIA = p.COMPETENCIA AND w1.wr = 1
+  LEFT JOIN adm_rank r1 ON r1.CNES IS NOT DISTINCT FROM p.CNES AND r1.COMPETENCIA = p.COMPETENCIA AND r1.r = 1
+  LEFT JOIN adm_rank r2 ON r2.CNES IS NOT DISTINCT FROM p.CNES AND r2.COMPETENCIA = p.COMPETENCIA AND r2.r = 2
+  LEFT JOIN adm_rank w1 ON w1.CNES IS NOT DISTINCT FROM p.CNES AND w1.COMPETENCIA = p.COMPETENCIA AND w1.wr = 1
 ),
 prod_lab AS (
   SELECT CNES, COMPETENCIA, NO_PROCEDIMENTO, count(*) AS n FROM prod GROUP BY 1, 2, 3
@@ -206,7 +206,7 @@ prod_m AS (
   SELECT p.CNES, p.COMPETENCIA, {SEASON_OF_KEY('p.COMPETENCIA')} AS ESTACAO_AMAZONICA,
          p.TOTAL_PRODUCAO_AP, r.NO_PROCEDIMENTO AS PROCEDIMENTO_AP_PREDOMINANTE, p.n_rows
   FROM (SELECT CNES, COMPETENCIA, sum(QT_APROV) AS TOTAL_PRODUCAO_AP, count(*) AS n_rows FROM prod GROUP BY 1, 2) p
-  LEFT JOIN prod_rank r ON r.CNES = p.CNES AND r.COMPETENCIA = p.COMPETENCIA AND r.r = 1
+  LEFT JOIN prod_rank r ON r.CNES IS NOT DISTINCT FROM p.CNES AND r.COMPETENCIA = p.COMPETENCIA AND r.r = 1
 ),
 aligned AS (
   SELECT coalesce(a.CNES, p.CNES) AS CNES, coalesce(a.COMPETENCIA, p.COMPETENCIA) AS COMPETENCIA,
