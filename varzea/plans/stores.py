@@ -25,7 +25,12 @@ from varzea.functions import month_key_from_compact
 from varzea.plans.audits import extract_month
 from varzea.plans.build import Build
 from varzea.plans.cleaning import admissions_fact, production_fact, with_admission_month
-from varzea.plans.monitoring import facility_monthly_admissions, facility_monthly_production, monitoring_table
+from varzea.plans.monitoring import (
+    MONITORING_COLUMNS,
+    facility_monthly_admissions,
+    facility_monthly_production,
+    monitoring_table,
+)
 from varzea.sources.files import is_complete, path_exists, write_marker
 from varzea.streaming.sink import UpsertTable
 from varzea.workspace import scratch_dir
@@ -158,6 +163,7 @@ class MonitoringStore:
         else:
             prev = self.table.read(self.spark, prev_v)
             merged = prev.join(touched, keys, "left_anti").unionByName(recomputed)
+        merged = merged.select(*MONITORING_COLUMNS)
         merged.write.mode("overwrite").parquet(self.table._version_dir(batch_id))
         write_marker(self.spark, self.table._marker(batch_id))
         return self.table.read(self.spark, batch_id)
