@@ -87,3 +87,21 @@ def test_prompt_dataset_records(spark):
     assert again == {r.id for r in rows}
     first = sorted(rows, key=lambda r: r.id)[0]
     assert first.meta.competence in first.prompt and first.meta.season in first.prompt
+
+
+def test_run_assessments_end_to_end(spark, tmp_dir):
+    import os
+
+    path = os.path.join(tmp_dir, "prompts")
+    prompts(spark).write.json(path)
+    with open(os.path.join(path, "extra.json"), "w", encoding="utf-8") as f:
+        f.write("{broken line made up for the test\n")
+    out = os.path.join(tmp_dir, "out")
+    from varzea.plans.assessments import run_assessments
+
+    result = run_assessments(spark, path, EchoGenerator, out, limit=2)
+    rows = {r.id: r for r in result.collect()}
+    assert set(rows) == {"a", "b"}
+    assert rows["a"].response.nivel_alerta == "Baixo"
+    assert "response_raw" not in result.columns or rows["a"].response_raw is None
+    assert spark.read.json(os.path.join(out, "malformed_prompts")).count() == 1

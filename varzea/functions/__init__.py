@@ -9,6 +9,7 @@ from varzea.functions.codes import (
     code_upper,
     compact_date,
     facility_id,
+    month_from_index,
     month_index,
     month_key,
     month_key_from_compact,
@@ -40,6 +41,7 @@ __all__ = [
     "is_mobile_unit",
     "is_waterborne",
     "length_of_stay",
+    "month_from_index",
     "month_index",
     "month_key",
     "month_key_from_compact",

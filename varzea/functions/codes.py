@@ -97,6 +97,12 @@ def month_index(key: Column | str) -> Column:
     return F.substring(k, 1, 4).try_cast("int") * 12 + F.substring(k, 6, 2).try_cast("int") - 1
 
 
+def month_from_index(idx: Column | str) -> Column:
+    """``YYYY-MM`` key of a month index (inverse of :func:`month_index`)."""
+    i = _col(idx)
+    return F.format_string("%04d-%02d", F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"))
+
+
 def month_start(key: Column | str) -> Column:
     """First day of a ``YYYY-MM`` key as a date."""
     return F.try_to_date(F.concat(_col(key), F.lit("-01")), "yyyy-MM-dd")

@@ -68,3 +68,11 @@ def gate_counts(df: DataFrame, stage: str, rules: list[tuple[str, Column]]) -> D
 def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
     """Per-column defaults for nulls (after outer joins)."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def select_segment(df: DataFrame, **equals) -> DataFrame:
+    """Rows whose columns equal the given values (season, boat flag, a key)."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return df.filter(cond)

@@ -9,11 +9,13 @@ one aggregation or join on that key.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from varzea.operators.inference import non_empty_prompts
+from varzea.operators.inference import generate_batch, non_empty_prompts
 from varzea.operators.replies import (
     alert_class,
     month_label,
@@ -235,3 +237,35 @@ def recovery_outcome_summary_job(spark: SparkSession, base_dir: str) -> DataFram
         read_table(spark, base_dir, "prompt_requests"), read_table(spark, base_dir, "model_outputs")
     )
 
+
+
+def run_assessments(
+    spark: SparkSession,
+    prompts_path: str,
+    load_generator,
+    out_dir: str,
+    limit: int | None = None,
+    partitions: int | None = None,
+    max_new_tokens: int = 1024,
+    temperature: float = 0.2,
+    top_p: float = 0.95,
+) -> DataFrame:
+    """Prompts in, structured assessments out.
+
+    Reads prompt records from JSON lines (malformed lines stored apart),
+    keeps the first ``limit`` non-empty prompts in facility and month order
+    (all when ``limit`` is null or 0), generates replies, stores them, and
+    only then recovers the JSON assessments from the stored replies - so no
+    later action regenerates a reply. Returns the recovered assessments.
+    """
+    records, malformed = read_json_lines(spark, prompts_path, PROMPT_RECORD_SCHEMA)
+    malformed.write.mode("overwrite").json(os.path.join(out_dir, "malformed_prompts"))
+    chosen = first_prompts(records, limit) if limit else non_empty_prompts(records).select("id", "meta", "prompt")
+    replies = generate_batch(
+        chosen, load_generator, max_new_tokens, temperature, top_p, partitions=partitions
+    ).withColumn("attempt", F.lit(1))
+    replies.write.mode("overwrite").parquet(os.path.join(out_dir, "replies"))
+    stored = spark.read.parquet(os.path.join(out_dir, "replies"))
+    recovered = recovered_assessments(stored)
+    write_assessments(recovered, os.path.join(out_dir, "assessments"))
+    return spark.read.json(os.path.join(out_dir, "assessments"))

@@ -27,7 +27,7 @@ from varzea.functions import (
     to_number,
     trimmed,
 )
-from varzea.operators.conform import gate, gate_counts
+from varzea.operators.conform import conform_columns, gate, gate_counts
 from varzea.sources.files import decode_lines, fixed_width_fields
 
 # ---------------------------------------------------------------- municipalities
@@ -262,8 +262,10 @@ def production_fact(
 ) -> DataFrame:
     """Outpatient production of the marker procedures, with service month
     (``DT_ATEND``, else the processing month ``CMP``), season and procedure
-    name. No territory filter; repeated rows stay. Raw columns named in
+    name. No territory filter; repeated rows stay. Column names may carry the
+    ``PA_`` prefix of the outpatient extract layout. Raw columns named in
     ``keep`` are carried along after the fact's own columns."""
+    raw = conform_columns(raw, strip_prefix="PA_")
     p = raw.filter(trimmed("PROC_ID").isin(*profile.markers))
     p = gate(_production_clean(p, procedures, profile, keep), _production_rules())
     return p.select(
@@ -281,4 +283,5 @@ def production_fact(
 
 
 def production_gate(raw: DataFrame, procedures: DataFrame | None, profile: P.Profile = P.DEFAULT) -> DataFrame:
+    raw = conform_columns(raw, strip_prefix="PA_")
     return gate_counts(_production_clean(raw, procedures, profile), "production", _production_rules())

@@ -13,7 +13,10 @@ from pyspark.sql.window import Window
 
 from varzea import profile as P
 from varzea.functions import (
+    blank_to_null,
     is_waterborne,
+    month_from_index,
+    month_index,
     month_start,
     season_of_key,
     trimmed,
@@ -567,3 +570,102 @@ UNION ALL SELECT 'admissions_fact', count(*), avg(TEMPO_PERMANENCIA), NULL FROM
 UNION ALL SELECT 'production_fact', count(*), NULL, sum(QT_APROV) FROM prod
 UNION ALL SELECT 'monitoring_table', count(*), NULL, NULL FROM gold"""
 )
+
+
+# ---------------------------------------------------------------- regional planning
+
+
+def health_region_month_rollup(monitoring: DataFrame, municipalities_raw: DataFrame) -> DataFrame:
+    """Monitoring rows rolled up to health region and month: facility-months,
+    admissions, effective capacity, critical facility-months and the
+    region's admissions per effective bed. Facilities whose municipality has
+    no health region form a null region."""
+    regions = municipalities_raw.select(
+        trimmed("CO_MUNICIP").alias("CODUFMUN"), blank_to_null("CO_REGSAUD").alias("CO_REGSAUD")
+    ).dropDuplicates(["CODUFMUN"])
+    g = (
+        monitoring.join(regions, "CODUFMUN", "left")
+        .groupBy("CO_REGSAUD", "COMPETENCIA")
+        .agg(
+            F.count(F.lit(1)).alias("facility_months"),
+            F.sum("TOTAL_INTERNACOES").cast("long").alias("admissions"),
+            F.sum("CAPACIDADE_REAL_SUS").alias("capacity"),
+            F.count_if(F.col("STATUS_PRESSAO") == P.CRITICAL).alias("critical"),
+            F.sum("TOTAL_PRODUCAO_AP").alias("production"),
+        )
+    )
+    return g.withColumn(
+        "admissions_per_bed", F.when(F.col("capacity") > 0, F.col("admissions") / F.col("capacity"))
+    )
+
+
+def health_region_month_rollup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    b = Build(spark, base_dir)
+    return health_region_month_rollup(b.monitoring_table, b.raw.municipalities)
+
+
+HEALTH_REGION_MONTH_ROLLUP_SQL = with_gold(
+    f""", r AS (
+  SELECT DISTINCT ON (CODUFMUN) {T('CO_MUNICIP')} AS CODUFMUN, nullif({T('CO_REGSAUD')}, '') AS CO_REGSAUD
+  FROM municipalities
+)
+SELECT r.CO_REGSAUD, g.COMPETENCIA, count(*) AS facility_months, sum(g.TOTAL_INTERNACOES) AS admissions,
+       sum(g.CAPACIDADE_REAL_SUS) AS capacity, count(*) FILTER (WHERE g.STATUS_PRESSAO = 'Critical') AS critical,
+       sum(g.TOTAL_PRODUCAO_AP) AS production,
+       CASE WHEN sum(g.CAPACIDADE_REAL_SUS) > 0 THEN sum(g.TOTAL_INTERNACOES) / sum(g.CAPACIDADE_REAL_SUS) END
+         AS admissions_per_bed
+FROM gold g LEFT JOIN r ON g.CODUFMUN = r.CODUFMUN GROUP BY 1, 2"""
+)
+
+
+def facility_month_gaps(monitoring: DataFrame) -> DataFrame:
+    """Calendar months with no monitored row between a facility's first and
+    last monitored month, with the monitored months around each gap. The
+    look-back rules compare previous rows whatever the gap, so these are the
+    months a reader of the history should know are missing.
+
+    Each facility spans at most the months of the extract period, so the
+    month sequence and the window partition per facility are bounded.
+    """
+    idx = month_index("COMPETENCIA")
+    present = monitoring.select("CNES", idx.alias("_i"))
+    span = present.groupBy("CNES").agg(F.min("_i").alias("_lo"), F.max("_i").alias("_hi"))
+    every = span.select("CNES", F.explode(F.sequence("_lo", "_hi")).alias("_i"))
+    marked = every.join(present.withColumn("_here", F.lit(True)), ["CNES", "_i"], "left")
+    w = Window.partitionBy("CNES").orderBy("_i")
+    here = F.when(F.col("_here"), F.col("_i"))
+    around = marked.select(
+        "CNES",
+        "_i",
+        "_here",
+        F.last(here, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"),
+        F.first(here, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+    ).filter(F.col("_here").isNull())
+    return around.select(
+        "CNES",
+        month_from_index("_i").alias("COMPETENCIA"),
+        month_from_index("_prev").alias("previous_month"),
+        month_from_index("_next").alias("next_month"),
+    )
+
+
+def facility_month_gaps_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return facility_month_gaps(Build(spark, base_dir).monitoring_table)
+
+
+FACILITY_MONTH_GAPS_SQL = with_gold(
+    """, p AS (
+  SELECT CNES, CAST(substr(COMPETENCIA, 1, 4) AS INTEGER) * 12 + CAST(substr(COMPETENCIA, 6, 2) AS INTEGER) - 1 AS i
+  FROM gold
+), s AS (SELECT CNES, min(i) AS lo, max(i) AS hi FROM p GROUP BY 1),
+e AS (SELECT CNES, unnest(range(lo, hi + 1)) AS i FROM s),
+m AS (SELECT * FROM e WHERE (CNES, i) NOT IN (SELECT (CNES, i) FROM p)),
+a AS (
+  SELECT m.CNES, m.i, max(p.i) FILTER (WHERE p.i < m.i) AS prev, min(p.i) FILTER (WHERE p.i > m.i) AS nxt
+  FROM m JOIN p ON m.CNES = p.CNES GROUP BY 1, 2
+)
+SELECT CNES, printf('%04d-%02d', i // 12, i % 12 + 1) AS COMPETENCIA,
+       printf('%04d-%02d', prev // 12, prev % 12 + 1) AS previous_month,
+       printf('%04d-%02d', nxt // 12, nxt % 12 + 1) AS next_month
+FROM a"""
+)

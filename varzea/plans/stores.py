@@ -66,6 +66,23 @@ def land_extracts(
     return spark.read.parquet(path)
 
 
+def read_extracts(
+    spark: SparkSession,
+    store_dir: str,
+    source: str,
+    states: list[str] | None = None,
+    months: list[str] | None = None,
+) -> DataFrame:
+    """Stored extracts of one source for the given states and extract months,
+    as one table; the selection prunes partitions, reading no other month."""
+    df = spark.read.option("basePath", os.path.join(store_dir, source)).parquet(os.path.join(store_dir, source))
+    if states:
+        df = df.filter(F.col("state").cast("string").isin(*states))
+    if months:
+        df = df.filter(F.col("extract_month").cast("string").isin(*months))
+    return df
+
+
 def extract_materialization(
     spark: SparkSession,
     base_dir: str,
