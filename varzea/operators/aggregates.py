@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def ranked(count: Column | str, label: Column | str) -> Column:
@@ -57,8 +58,6 @@ def top_values(df: DataFrame, col: str, k: int, count_name: str = "rows", where:
     src = df if where is None else df.filter(where)
     counts = frequency_table(src, col, count_name)
     top = counts.orderBy(F.desc(count_name), F.asc(col)).limit(k)
-    from pyspark.sql.window import Window
-
     w = Window.orderBy(F.desc(count_name), F.asc(col))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), col, count_name)
 
@@ -85,24 +84,80 @@ def null_share(df: DataFrame, cols=None) -> DataFrame:
     return one.select(rows.alias("r")).select("r.*")
 
 
+def exact_quantiles(df: DataFrame, group: str, value: str, probs, names) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between closest ranks
+    (position p x (n - 1) in sorted order), without gathering a group's
+    values in one task.
+
+    Values are range-partitioned on ``(group, value)`` and numbered inside
+    each partition; per-partition counts (one row per partition and group)
+    give each row its global rank in its group. Only the rows at the two
+    ranks around each wanted position are kept and interpolated.
+    """
+    v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranged = v.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_v"))
+    )
+    sizes = local.groupBy("_g", "_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per (group, partition): a table bounded by partitions x groups.
+    offsets = sizes.select(
+        "_g",
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(
+                Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy("_g")).alias("_n"),
+    )
+    ranked = local.join(F.broadcast(offsets), ["_g", "_part"]).select(
+        "_g", "_v", "_n", (F.col("_offset") + F.col("_local") - 1).alias("_r")
+    )
+    wanted = offsets.select("_g", "_n").distinct().select(
+        "_g",
+        "_n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("q"),
+                        (F.lit(p) * (F.col("_n") - 1)).alias("pos"),
+                    )
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ).alias("w"),
+    ).select("_g", "_n", "w.q", "w.pos", F.floor("w.pos").cast("long").alias("lo"))
+    need = wanted.select("_g", "q", "pos", "lo", F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("_r"))
+    # The wanted ranks are a handful per group: broadcast them.
+    hits = ranked.join(F.broadcast(need), ["_g", "_r"])
+    per_q = hits.groupBy("_g", "q", "pos", "lo").agg(
+        F.max(F.when(F.col("_r") == F.col("lo"), F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_r") == F.col("lo") + 1, F.col("_v"))).alias("_b"),
+    )
+    frac = F.col("pos") - F.col("lo")
+    val = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(
+        F.col("_a") + frac * (F.col("_b") - F.col("_a"))
+    )
+    pivot = per_q.groupBy("_g").agg(
+        *[F.max(F.when(F.col("q") == i, val)).alias(n) for i, n in enumerate(names)]
+    )
+    return pivot.withColumnRenamed("_g", group)
+
+
 def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot figures per group: linear-interpolated quartiles, 1.5 x IQR
     whiskers and the outlier count.
 
-    Quartiles need each group's values; groups are as many as the grouping
-    values (seasons here), and the exact percentile is a sort-based aggregate
-    that spills. Whiskers come from a second pass joined back on the group key.
+    Quartiles come from :func:`exact_quantiles` (distributed, exact); the
+    whiskers and outliers from a second pass joined back on the group key,
+    whose statistics table has one row per group.
     """
-    q = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(
-        group,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    quart = exact_quantiles(df, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    q = counts.join(quart, group, "left")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
