@@ -67,3 +67,29 @@ def test_scans_read_only_the_columns_they_use(spark):
     assert "FileScan parquet" in text
     for unused in ("VAL_TOT", "IDADE", "DIAG_SECUN", "SEXO"):
         assert unused not in text
+
+
+def test_exact_quantiles_match_sorted_interpolation(spark):
+    import random
+
+    from varzea.operators.aggregates import exact_quantiles
+
+    rnd = random.Random(7)
+    rows = [("a" if i % 3 else "b", float(rnd.randint(0, 40))) for i in range(3000)]
+    rows += [("single", 7.0), ("pair", 1.0), ("pair", 4.0), ("pair", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: (r.q1, r.median, r.q3) for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), ("q1", "median", "q3")).collect()}
+
+    def brute(values, p):
+        s = sorted(values)
+        pos = p * (len(s) - 1)
+        lo = int(pos)
+        hi = min(lo + 1, len(s) - 1)
+        return s[lo] + (pos - lo) * (s[hi] - s[lo])
+
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        assert got[g] == tuple(brute(vals, p) for p in (0.25, 0.5, 0.75)), g
