@@ -84,30 +84,24 @@ def null_share(df: DataFrame, cols=None) -> DataFrame:
     return one.select(rows.alias("r")).select("r.*")
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs, names) -> DataFrame:
-    """Exact quantiles per group by linear interpolation between closest ranks
-    (position p x (n - 1) in sorted order), without gathering a group's
-    values in one task.
+def _ranked_values(df: DataFrame, group: str, value: str):
+    """Values with their 0-based rank in their group, and per-group counts.
 
     Values are range-partitioned on ``(group, value)`` and numbered inside
     each partition; per-partition counts (one row per partition and group)
-    give each row its global rank in its group. Only the rows at the two
-    ranks around each wanted position are kept and interpolated.
+    give each row its global rank. Both outputs come from the same exchange,
+    so the input is read once.
     """
     v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     ranged = v.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_v"))
-    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_v")))
     sizes = local.groupBy("_g", "_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per (group, partition): a table bounded by partitions x groups.
     offsets = sizes.select(
         "_g",
         "_part",
         F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
+            F.sum("_size").over(Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
         F.sum("_size").over(Window.partitionBy("_g")).alias("_n"),
@@ -115,21 +109,17 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs, names) -> Data
     ranked = local.join(F.broadcast(offsets), ["_g", "_part"]).select(
         "_g", "_v", "_n", (F.col("_offset") + F.col("_local") - 1).alias("_r")
     )
-    wanted = offsets.select("_g", "_n").distinct().select(
+    counts = offsets.groupBy("_g").agg(F.max("_n").alias("n"))
+    return ranked, counts
+
+
+def _quantiles_from_ranks(ranked: DataFrame, counts: DataFrame, probs, names) -> DataFrame:
+    wanted = counts.select(
         "_g",
-        "_n",
         F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("q"),
-                        (F.lit(p) * (F.col("_n") - 1)).alias("pos"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
+            F.array(*[F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for i, p in enumerate(probs)])
         ).alias("w"),
-    ).select("_g", "_n", "w.q", "w.pos", F.floor("w.pos").cast("long").alias("lo"))
+    ).select("_g", "w.q", "w.pos", F.floor("w.pos").cast("long").alias("lo"))
     need = wanted.select("_g", "q", "pos", "lo", F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("_r"))
     # The wanted ranks are a handful per group: broadcast them.
     hits = ranked.join(F.broadcast(need), ["_g", "_r"])
@@ -138,36 +128,37 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs, names) -> Data
         F.max(F.when(F.col("_r") == F.col("lo") + 1, F.col("_v"))).alias("_b"),
     )
     frac = F.col("pos") - F.col("lo")
-    val = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(
-        F.col("_a") + frac * (F.col("_b") - F.col("_a"))
-    )
-    pivot = per_q.groupBy("_g").agg(
-        *[F.max(F.when(F.col("q") == i, val)).alias(n) for i, n in enumerate(names)]
-    )
-    return pivot.withColumnRenamed("_g", group)
+    val = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(F.col("_a") + frac * (F.col("_b") - F.col("_a")))
+    return per_q.groupBy("_g").agg(*[F.max(F.when(F.col("q") == i, val)).alias(n) for i, n in enumerate(names)])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs, names) -> DataFrame:
+    """Exact quantiles per group by linear interpolation between closest ranks
+    (position p x (n - 1) in sorted order), without gathering a group's
+    values in one task: only the rows at the two ranks around each wanted
+    position are kept and interpolated."""
+    ranked, counts = _ranked_values(df, group, value)
+    return _quantiles_from_ranks(ranked, counts, probs, names).withColumnRenamed("_g", group)
 
 
 def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot figures per group: linear-interpolated quartiles, 1.5 x IQR
     whiskers and the outlier count.
 
-    Quartiles come from :func:`exact_quantiles` (distributed, exact); the
-    whiskers and outliers from a second pass joined back on the group key,
-    whose statistics table has one row per group.
+    Quartiles are exact and distributed (see :func:`exact_quantiles`); the
+    whiskers and outliers come from the same ranked values joined to the
+    per-group quartiles (one row per group), so the input is read once.
     """
-    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
-    quart = exact_quantiles(df, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
-    q = counts.join(quart, group, "left")
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    v = df.select(group, value).join(q.select(group, "_lo", "_hi"), group)
-    inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-    w = v.groupBy(group).agg(
-        F.min(F.when(inside, F.col(value))).alias("whisker_low"),
-        F.max(F.when(inside, F.col(value))).alias("whisker_high"),
+    ranked, counts = _ranked_values(df, group, value)
+    q = counts.join(_quantiles_from_ranks(ranked, counts, (0.25, 0.5, 0.75), ("q1", "median", "q3")), "_g")
+    iqr = F.col("q3") - F.col("q1")
+    bounds = q.select("_g", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    w = ranked.join(F.broadcast(bounds), "_g").groupBy("_g").agg(
+        F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("_v"))).alias("whisker_high"),
         F.count_if(~inside).alias("outliers"),
     )
-    return q.join(w, group).select(
-        group, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+    return q.join(w, "_g").select(
+        F.col("_g").alias(group), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )
