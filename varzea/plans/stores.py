@@ -31,7 +31,7 @@ from varzea.plans.monitoring import (
     facility_monthly_production,
     monitoring_table,
 )
-from varzea.sources.files import is_complete, path_exists, write_marker
+from varzea.sources.files import path_exists, read_or_materialize, write_marker
 from varzea.streaming.sink import UpsertTable
 from varzea.workspace import scratch_dir
 
@@ -60,10 +60,11 @@ def land_extracts(
     """Land the ``months`` extracts of one source once; reuse a complete
     store. Returns the stored rows (with ``extract_month``)."""
     path = os.path.join(store_dir, source, f"state={state_prefix}")
-    if not is_complete(spark, path):
-        sel = with_extract_month(raw, source).filter(F.col("extract_month").isin(*(months or default_months())))
-        sel.write.mode("overwrite").partitionBy("extract_month").parquet(path)
-    return spark.read.parquet(path)
+
+    def selection() -> DataFrame:
+        return with_extract_month(raw, source).filter(F.col("extract_month").isin(*(months or default_months())))
+
+    return read_or_materialize(spark, path, selection, partition_by=["extract_month"])
 
 
 def read_extracts(

@@ -227,3 +227,12 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` (used to commit a step)."""
     p, fs = _hadoop_path(spark, path)
     fs.create(p, True).close()
+
+
+def read_or_materialize(spark: SparkSession, path: str, build, fmt: str = "parquet", partition_by=None) -> DataFrame:
+    """The table stored at ``path`` when a completed copy exists; otherwise
+    ``build()`` is written there first (an interrupted or empty copy, which
+    has no ``_SUCCESS`` marker, is rebuilt), then read back."""
+    if not is_complete(spark, path):
+        write_table(build(), path, fmt, partition_by)
+    return spark.read.format(fmt).load(path)
