@@ -86,3 +86,21 @@ def test_refresh_equals_full_build_and_is_idempotent(spark, tmp_dir):
     full = b.monitoring_table
     for got in (merged, again):
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_incremental_prompts_resume_and_match_whole_table(spark, tmp_dir):
+    from varzea.plans.prompting import incremental_prompts, whole_table_rules
+
+    base = data_dir("sf0.001")
+    work = os.path.join(tmp_dir, "inc")
+    monitoring = Build(spark, base).monitoring_table
+    first = sorted(tuple(r) for r in incremental_prompts(spark, monitoring, work).drop("steps").collect())
+    # Simulate a stop before the last three months were committed.
+    done = sorted(n for n in os.listdir(os.path.join(work, "done")) if not n.startswith("."))
+    for name in done[-3:]:
+        os.remove(os.path.join(work, "done", name))
+    resumed = incremental_prompts(spark, monitoring, work)
+    assert resumed.select("steps").distinct().collect()[0][0] == len(done)
+    resumed = sorted(tuple(r) for r in resumed.drop("steps").collect())
+    whole = sorted(tuple(r) for r in whole_table_rules(spark, base).collect())
+    assert first == whole and resumed == whole
