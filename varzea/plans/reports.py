@@ -669,3 +669,48 @@ SELECT CNES, printf('%04d-%02d', i // 12, i % 12 + 1) AS COMPETENCIA,
        printf('%04d-%02d', nxt // 12, nxt % 12 + 1) AS next_month
 FROM a"""
 )
+
+
+def boat_clinic_low_water_coverage(monitoring: DataFrame) -> DataFrame:
+    """Boat-clinic production per municipality in low water against flood:
+    boat clinics with monitored months, facility-months and production per
+    season, the mean per facility-month and its change from flood to low
+    water (percent, null without flood production). River communities served
+    by boat lose care when the rivers fall; this shows where."""
+    boats = monitoring.filter(F.col("IS_UBS_FLUVIAL"))
+    v = F.col("TOTAL_PRODUCAO_AP")
+    flood = F.col("ESTACAO_AMAZONICA") == P.FLOOD
+    low = F.col("ESTACAO_AMAZONICA") == P.LOW_WATER
+    g = boats.groupBy("CODUFMUN").agg(
+        F.min("NO_MUNICIPIO").alias("NO_MUNICIPIO"),
+        F.count_distinct("CNES").alias("boat_clinics"),
+        F.count_if(flood).alias("flood_facility_months"),
+        F.count_if(low).alias("low_water_facility_months"),
+        F.coalesce(F.sum(F.when(flood, v)), F.lit(0.0)).alias("flood_production"),
+        F.coalesce(F.sum(F.when(low, v)), F.lit(0.0)).alias("low_water_production"),
+        F.avg(F.when(flood, v)).alias("flood_mean"),
+        F.avg(F.when(low, v)).alias("low_water_mean"),
+    )
+    change = F.when(
+        (F.col("flood_mean") != 0) & F.col("low_water_mean").isNotNull(),
+        (F.col("low_water_mean") - F.col("flood_mean")) / F.col("flood_mean") * 100,
+    )
+    return g.withColumn("change_pct", change)
+
+
+def boat_clinic_low_water_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return boat_clinic_low_water_coverage(Build(spark, base_dir).monitoring_table)
+
+
+BOAT_CLINIC_LOW_WATER_COVERAGE_SQL = with_gold(
+    """ SELECT *, CASE WHEN flood_mean <> 0 AND low_water_mean IS NOT NULL
+                 THEN (low_water_mean - flood_mean) / flood_mean * 100 END AS change_pct
+FROM (SELECT CODUFMUN, min(NO_MUNICIPIO) AS NO_MUNICIPIO, count(DISTINCT CNES) AS boat_clinics,
+             count(*) FILTER (WHERE ESTACAO_AMAZONICA = 'Cheia') AS flood_facility_months,
+             count(*) FILTER (WHERE ESTACAO_AMAZONICA = 'Vazante') AS low_water_facility_months,
+             coalesce(sum(TOTAL_PRODUCAO_AP) FILTER (WHERE ESTACAO_AMAZONICA = 'Cheia'), 0.0) AS flood_production,
+             coalesce(sum(TOTAL_PRODUCAO_AP) FILTER (WHERE ESTACAO_AMAZONICA = 'Vazante'), 0.0) AS low_water_production,
+             avg(TOTAL_PRODUCAO_AP) FILTER (WHERE ESTACAO_AMAZONICA = 'Cheia') AS flood_mean,
+             avg(TOTAL_PRODUCAO_AP) FILTER (WHERE ESTACAO_AMAZONICA = 'Vazante') AS low_water_mean
+      FROM gold WHERE IS_UBS_FLUVIAL GROUP BY CODUFMUN)"""
+)
