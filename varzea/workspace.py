@@ -8,16 +8,23 @@ on a cluster). The session setting is read, never overridden here.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared checkpoint folder. Only a session that runs in one
+    process may do without: it gets a temporary folder. Elsewhere a missing
+    setting is an error, since executors could not share a local folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="varzea-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder for "
@@ -31,10 +38,9 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "varzea", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as checkpoint folder only when the session has none."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir() or fallback
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read again: its lineage ends
+    there, and lost executors cost no recomputation."""
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
