@@ -26,7 +26,6 @@ shuffled, so neither a dominant language nor repeated rows matter.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -197,8 +196,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
     # At most ``risk.strata`` rows, so broadcasting is safe at any corpus size.
     judged = measured.join(F.broadcast(cutoffs), F.col("_doc")[stratum].eqNullSafe(F.col("_stratum")), "left")
     over = [F.coalesce(F.col("_measures")[r] > F.col("_cutoffs")[r], F.lit(False)) for r in CANDIDATES]
-    rejected = reduce(lambda a, b: a | b, over, F.col("_measures")["base_failed"])
-    return judged.select("_doc", "_measures", (~rejected).alias("_kept"))
+    # One test over both sides of the join: a filter on it stays above the join.
+    # Taken apart, it would move below the projections and repeat their work.
+    failed = F.array(F.col("_measures")["base_failed"], *over)
+    return judged.select("_doc", "_measures", (~F.array_contains(failed, True)).alias("_kept"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
