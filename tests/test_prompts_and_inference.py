@@ -38,10 +38,10 @@ def test_first_prompts_skips_empty_and_numbers_in_order(spark):
     assert everything == [(1, "a"), (2, "b"), (3, "c"), (4, "n")]
 
 
-def test_distributed_positions_match_top_k(spark):
+def test_first_positions_match_all_positions(spark):
     df = prompts(spark)
     small = sorted(tuple(r) for r in first_prompts(df, 3).select("position", "id").collect())
-    big = sorted(tuple(r) for r in first_prompts(df, 3, small_limit=1).select("position", "id").collect())
+    big = sorted(tuple(r) for r in first_prompts(df, None).filter("position <= 3").select("position", "id").collect())
     assert small == big
 
 

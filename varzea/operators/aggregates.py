@@ -84,33 +84,33 @@ def null_share(df: DataFrame, cols=None) -> DataFrame:
     return one.select(rows.alias("r")).select("r.*")
 
 
+STEPS = 1_000
+
+
 def _ranked_values(df: DataFrame, group: str, value: str):
-    """Values with their 0-based rank in their group, and per-group counts.
+    """Distinct values with their count ``_c`` and the 0-based rank ``_r`` of
+    their first row in the group, and per-group row counts.
 
-    Values are range-partitioned on ``(group, value)`` and numbered inside
-    each partition; per-partition counts (one row per partition and group)
-    give each row its global rank. Both outputs come from the same exchange,
-    so the input is read once.
-    """
+    A value that fills half a group is one row here. The span of a group is cut
+    into equal steps; ranks are summed over the steps, then inside each. All of
+    it follows from the values alone, so it does not matter how Spark splits or
+    repeats the work."""
     v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranged = v.repartitionByRange("_g", "_v").withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", "_g").orderBy("_v")))
-    sizes = local.groupBy("_g", "_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per (group, partition): a table bounded by partitions x groups.
-    offsets = sizes.select(
-        "_g",
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy("_g")).alias("_n"),
+    distinct = v.groupBy("_g", "_v").agg(F.count("*").alias("_c"))
+    spans = distinct.groupBy(F.col("_g").alias("_of")).agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    part = F.when(F.col("_high") > F.col("_low"), (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low")))
+    stepped = distinct.join(spans, F.col("_g").eqNullSafe(F.col("_of"))).select(
+        "_g", "_v", "_c", F.coalesce(F.floor(part * STEPS), F.lit(0)).alias("_step")
     )
-    ranked = local.join(F.broadcast(offsets), ["_g", "_part"]).select(
-        "_g", "_v", "_n", (F.col("_offset") + F.col("_local") - 1).alias("_r")
+    before = (Window.unboundedPreceding, -1)
+    sizes = stepped.groupBy(F.col("_g").alias("_of"), F.col("_step").alias("_at")).agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select(
+        "_of", "_at", F.coalesce(F.sum("_size").over(Window.partitionBy("_of").orderBy("_at").rowsBetween(*before)), F.lit(0)).alias("_offset")
     )
-    counts = offsets.groupBy("_g").agg(F.max("_n").alias("n"))
-    return ranked, counts
+    own = F.coalesce(F.sum("_c").over(Window.partitionBy("_g", "_step").orderBy("_v").rowsBetween(*before)), F.lit(0))
+    ranked = stepped.withColumn("_own", own).join(offsets, F.col("_g").eqNullSafe(F.col("_of")) & (F.col("_step") == F.col("_at")))
+    ranked = ranked.select("_g", "_v", "_c", (F.col("_offset") + F.col("_own")).alias("_r"))
+    return ranked, distinct.groupBy("_g").agg(F.sum("_c").alias("n"))
 
 
 def _quantiles_from_ranks(ranked: DataFrame, counts: DataFrame, probs, names) -> DataFrame:
@@ -120,12 +120,14 @@ def _quantiles_from_ranks(ranked: DataFrame, counts: DataFrame, probs, names) ->
             F.array(*[F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for i, p in enumerate(probs)])
         ).alias("w"),
     ).select("_g", "w.q", "w.pos", F.floor("w.pos").cast("long").alias("lo"))
-    need = wanted.select("_g", "q", "pos", "lo", F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("_r"))
+    need = wanted.select("_g", "q", "pos", "lo", F.explode(F.array(F.col("lo"), F.col("lo") + 1)).alias("_rank"))
+    need = need.withColumnRenamed("_g", "_of")
     # The wanted ranks are a handful per group: broadcast them.
-    hits = ranked.join(F.broadcast(need), ["_g", "_r"])
+    holds = (F.col("_rank") >= F.col("_r")) & (F.col("_rank") < F.col("_r") + F.col("_c"))
+    hits = ranked.join(F.broadcast(need), F.col("_g").eqNullSafe(F.col("_of")) & holds)
     per_q = hits.groupBy("_g", "q", "pos", "lo").agg(
-        F.max(F.when(F.col("_r") == F.col("lo"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("lo") + 1, F.col("_v"))).alias("_b"),
+        F.max(F.when(F.col("_rank") == F.col("lo"), F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_rank") == F.col("lo") + 1, F.col("_v"))).alias("_b"),
     )
     frac = F.col("pos") - F.col("lo")
     val = F.when(F.col("_b").isNull() | (frac == 0), F.col("_a")).otherwise(F.col("_a") + frac * (F.col("_b") - F.col("_a")))
@@ -157,7 +159,7 @@ def box_plot(df: DataFrame, group: str, value: str) -> DataFrame:
     w = ranked.join(F.broadcast(bounds), "_g").groupBy("_g").agg(
         F.min(F.when(inside, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("_v"))).alias("whisker_high"),
-        F.count_if(~inside).alias("outliers"),
+        F.coalesce(F.sum(F.when(~inside, F.col("_c"))), F.lit(0)).alias("outliers"),
     )
     return q.join(w, "_g").select(
         F.col("_g").alias(group), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"

@@ -14,7 +14,7 @@ only the newly generated text for each chat.
 
 from __future__ import annotations
 
-import datetime
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,13 +40,30 @@ _FLAT_SCHEMA = T.StructType(
 _GENERATORS: dict = {}
 
 
-def _generator(load_generator):
-    key = id(load_generator)
+def _generator(key: str, load_generator):
+    """This worker's generator for one call of ``generate_batch``; the one of
+    an earlier call is let go."""
     if key not in _GENERATORS:
+        _GENERATORS.clear()
         _GENERATORS[key] = load_generator()
     return _GENERATORS[key]
 
 
+def _replies(generate, chats: list) -> tuple[list, list]:
+    """Replies and errors of a batch. A failed batch is tried again prompt by
+    prompt, so one bad prompt costs only its own reply."""
+    try:
+        texts = list(generate(chats))
+        if len(texts) != len(chats):
+            raise ValueError(f"{len(texts)} replies for {len(chats)} prompts")
+        return texts, [None] * len(texts)
+    except Exception as exc:
+        if len(chats) == 1:
+            return [None], [f"{type(exc).__name__}: {exc}"]
+    one_by_one = [_replies(generate, [chat]) for chat in chats]
+    return [t[0] for t, _ in one_by_one], [e[0] for _, e in one_by_one]
+
+
 def non_empty_prompts(prompts: DataFrame) -> DataFrame:
     """Prompt records whose prompt is non-null and not the empty string."""
     return prompts.filter(F.col("prompt").isNotNull() & (F.col("prompt") != ""))
@@ -70,19 +87,16 @@ def generate_batch(
     if partitions:
         src = src.repartition(partitions)
 
+    key = uuid.uuid4().hex
+
     def run(batches):
-        gen = _generator(load_generator)
+        gen = _generator(key, load_generator)
         for pdf in batches:
             for start in range(0, len(pdf), batch_size):
                 part = pdf.iloc[start:start + batch_size]
                 chats = [[{"role": "user", "content": p}] for p in part["prompt"]]
-                texts, errors = [None] * len(part), [None] * len(part)
-                try:
-                    replies = gen.generate(chats, max_new_tokens, temperature, top_p)
-                    texts = list(replies)
-                except Exception as exc:
-                    errors = [f"{type(exc).__name__}: {exc}"] * len(part)
-                now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+                texts, errors = _replies(lambda c: gen.generate(c, max_new_tokens, temperature, top_p), chats)
+                now = pd.Timestamp.now(tz="UTC")
                 out = {"id": part["id"].values}
                 out.update({f"_m_{m}": part[f"_m_{m}"].values for m in _META_FIELDS})
                 out.update({"response_text": texts, "error": errors, "generated_at": [now] * len(part)})

@@ -14,6 +14,7 @@ replies at a time.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -49,20 +50,23 @@ def strip_fences(text: str) -> str:
 
 
 def _one_object(text: str):
+    # Only text is taken from a reply, so whole numbers may be of any length.
+    # Nesting too deep to parse counts as no object.
     try:
-        value = json.loads(text)
-    except ValueError:
+        value = json.loads(text, parse_int=float)
+    except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
 
 
 def _text(v):
-    return v if isinstance(v, str) else None
+    """A text field; half of a cut-off character pair becomes U+FFFD."""
+    return re.sub("[\ud800-\udfff]", "\ufffd", v) if isinstance(v, str) else None
 
 
 def _text_list(v):
     if isinstance(v, list) and all(x is None or isinstance(x, str) for x in v):
-        return v
+        return [_text(x) for x in v]
     return None
 
 

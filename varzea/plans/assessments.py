@@ -53,44 +53,25 @@ def read_prompt_records(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     return prompt_record_view(records), malformed
 
 
-def first_prompts(prompts: DataFrame, n: int | None = 50, small_limit: int = 100_000) -> DataFrame:
+def first_prompts(prompts: DataFrame, n: int | None = 50) -> DataFrame:
     """The first ``n`` non-empty prompts by facility, month and id (nulls last),
     numbered from 1; ``n`` null or 0 keeps all.
 
-    Up to ``small_limit`` rows the plan is a top-k (each task keeps its best
-    ``n``); beyond that, prompts are range-partitioned on the order and
-    numbered with per-partition offsets, so no single task sorts them all.
-    """
-    order = [
-        F.col("meta.cnes").asc_nulls_last(),
-        F.col("meta.competence").asc_nulls_last(),
-        F.col("id").asc_nulls_last(),
-    ]
-    cand = non_empty_prompts(prompts).select("id", "meta", "prompt")
-    if n and n <= small_limit:
-        top = cand.orderBy(*order).limit(n)
-        return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "id", "meta", "prompt")
-    numbered = _global_positions(cand, order)
+    Prompts are numbered within their facility, after those of all facilities
+    before it. Only the counts, one row per facility, are summed in one place."""
+    facility = F.col("meta.cnes")
+    cand = non_empty_prompts(prompts).select("id", "meta", "prompt", facility.alias("_facility"))
+    before = Window.orderBy(F.col("_counted").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = cand.groupBy(F.col("_facility").alias("_counted")).agg(F.count("*").alias("_size"))
+    offsets = counts.select("_counted", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     if n:
-        numbered = numbered.filter(F.col("position") <= n)
-    return numbered
-
-
-def _global_positions(df: DataFrame, order) -> DataFrame:
-    keyed = df.withColumns({"_k1": F.col("meta.cnes"), "_k2": F.col("meta.competence"), "_k3": F.col("id")})
-    ranged = keyed.repartitionByRange(
-        F.col("_k1").asc_nulls_last(), F.col("_k2").asc_nulls_last(), F.col("_k3").asc_nulls_last()
-    ).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        # Facilities that start after the last position hold none of the first n.
+        offsets = offsets.filter(F.col("_offset") < n)
+    own = Window.partitionBy("_facility").orderBy(F.col("meta.competence").asc_nulls_last(), F.col("id").asc_nulls_last())
+    numbered = cand.join(offsets, F.col("_facility").eqNullSafe(F.col("_counted"))).select(
+        (F.col("_offset") + F.row_number().over(own)).cast("int").alias("position"), "id", "meta", "prompt"
     )
-    # One row per partition: a bounded table.
-    out = local.join(F.broadcast(offsets), "_part")
-    pos = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int")
-    return out.select(pos.alias("position"), "id", "meta", "prompt")
+    return numbered.filter(F.col("position") <= n) if n else numbered
 
 
 # ---------------------------------------------------------------- replies

@@ -220,6 +220,7 @@ def late_record_impact(build: Build) -> DataFrame:
     p = prod.withColumn("_late", prod_late).groupBy("CNES", "COMPETENCIA").agg(
         F.sum("QT_APROV").alias("_prod_all"),
         F.sum(F.when(~F.col("_late"), F.col("QT_APROV"))).alias("_prod_on_time"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("QT_APROV"))), F.lit(0.0)).alias("_prod_late"),
         F.count_if(~F.col("_late")).alias("_prod_rows_on_time"),
     )
     dims = named_facilities(build.facility_dim, build.municipality_dim).filter(
@@ -243,6 +244,7 @@ def late_record_impact(build: Build) -> DataFrame:
         adm_after.alias("admissions_after"),
         prod_before.alias("production_before"),
         prod_after.alias("production_after"),
+        F.coalesce("_prod_late", F.lit(0.0)).alias("_prod_late"),
         "CAPACIDADE_REAL_SUS",
     )
     out = out.withColumns(
@@ -253,14 +255,13 @@ def late_record_impact(build: Build) -> DataFrame:
             "status_after": status("admissions_after", "production_after"),
         }
     )
-    tol = 1e-9 * F.greatest(F.lit(1.0), F.abs(F.col("production_after")))
     changed = (
         F.col("admissions_before").isNull()
         | (F.col("admissions_before") != F.col("admissions_after"))
-        | (F.abs(F.col("production_before") - F.col("production_after")) > tol)
+        | (F.col("_prod_late") != 0)
         | (F.col("status_before") != F.col("status_after"))
     )
-    return out.filter(changed).drop("CAPACIDADE_REAL_SUS")
+    return out.filter(changed).drop("CAPACIDADE_REAL_SUS", "_prod_late")
 
 
 def late_record_impact_job(spark: SparkSession, base_dir: str) -> DataFrame:

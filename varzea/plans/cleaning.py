@@ -240,14 +240,12 @@ def _production_clean(raw: DataFrame, procedures: DataFrame | None, profile: P.P
         to_number("QT_APROV").alias("QT_APROV"),
         "VL_APROV",
     )
+    p = p.withColumn("_marker", F.col("PROC_ID").isin(*profile.markers))
     if procedures is None:
-        names = F.lit(None).cast("string")
-        return p.withColumn("NO_PROCEDIMENTO", names).withColumn(
-            "_marker", F.col("PROC_ID").isin(*profile.markers)
-        )
-    # The marker dictionary has at most len(markers) rows: broadcast.
-    marked = F.broadcast(procedures.withColumn("_marker", F.lit(True)))
-    return p.join(marked, "PROC_ID", "left")
+        return p.withColumn("NO_PROCEDIMENTO", F.lit(None).cast("string"))
+    # The dictionary only names markers: one that it lacks keeps its rows. It
+    # has at most len(markers) rows, so it is broadcast.
+    return p.join(F.broadcast(procedures), "PROC_ID", "left")
 
 
 def _production_rules():

@@ -172,7 +172,7 @@ def write_layers(spark: SparkSession, base_dir: str, out_dir: str, profile: P.Pr
     only named facilities). Returns the quality-gate counts of the run.
     """
     build = Build(spark, base_dir, profile)
-    if not path_exists(spark, table_path(base_dir, "facility_names")):
+    if not path_exists(spark, table_path(base_dir, "facility_names")) or build.raw.facility_names.isEmpty():
         raise FileNotFoundError("facility names were not supplied: the monitoring table needs them")
     layers = {
         "municipality_dim": build.municipality_dim,
