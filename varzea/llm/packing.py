@@ -39,7 +39,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 SHARD_PIECES = 20_000
 CLASSES = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 BLOCK_CHARS = 2_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
