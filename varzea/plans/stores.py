@@ -4,14 +4,14 @@ Raw extracts are landed once as Parquet, all columns text, partitioned by
 extract month under ``<store>/<source>/state=<prefix>/``. Selection is by
 extract month only - never by event month - so a late record stays in the
 extract that carried it. A store is complete when its ``_SUCCESS`` marker
-exists; a complete store is reused, an interrupted or empty one rebuilt.
+exists; a complete store is reused and missing months are added to it, an
+interrupted or empty one is rebuilt.
 
 :class:`MonitoringStore` keeps landed facts and versions of the monitoring
-table. A refresh lands a batch of extracts (overwriting only its extract
-months, so rerunning a batch is idempotent), finds the facility-months the
-batch touches, recomputes exactly those from all landed rows, and writes a
-new version: untouched rows as stored, touched rows recomputed, new months
-inserted.
+table. A refresh lands the cleaned rows of a batch by event month, finds the
+facility-months that the batch touches, recomputes exactly those from all
+landed rows of their months, and writes a new version: untouched rows as
+stored, touched rows recomputed, new months inserted.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from varzea.functions import month_key_from_compact
 from varzea.plans.audits import extract_month
@@ -31,7 +32,7 @@ from varzea.plans.monitoring import (
     facility_monthly_production,
     monitoring_table,
 )
-from varzea.sources.files import path_exists, read_or_materialize, write_marker
+from varzea.sources.files import is_complete, list_names, path_exists, write_marker
 from varzea.streaming.sink import UpsertTable
 from varzea.workspace import scratch_dir
 
@@ -56,15 +57,27 @@ def land_extracts(
     store_dir: str,
     state_prefix: str = "13",
     months: list[str] | None = None,
+    raw_state: str = "13",
 ) -> DataFrame:
-    """Land the ``months`` extracts of one source once; reuse a complete
-    store. Returns the stored rows (with ``extract_month``)."""
+    """Land the ``months`` extracts of one source once and return their stored
+    rows (with ``extract_month``). Months that the store holds are reused, those
+    that it lacks are added; an interrupted store is rebuilt. ``raw`` holds the
+    extracts of ``raw_state``, so any other ``state_prefix`` selects no row."""
     path = os.path.join(store_dir, source, f"state={state_prefix}")
+    wanted = months or default_months()
+    rows = with_extract_month(raw, source).filter(F.lit(state_prefix == raw_state))
 
-    def selection() -> DataFrame:
-        return with_extract_month(raw, source).filter(F.col("extract_month").isin(*(months or default_months())))
+    def landed(month: str) -> str:
+        return os.path.join(path, "_months", month)
 
-    return read_or_materialize(spark, path, selection, partition_by=["extract_month"])
+    complete = is_complete(spark, path)
+    missing = [m for m in wanted if not complete or not path_exists(spark, landed(m))]
+    if missing:
+        writer = rows.filter(F.col("extract_month").isin(*missing)).write.mode("overwrite").partitionBy("extract_month")
+        writer.option("partitionOverwriteMode", "dynamic" if complete else "static").parquet(path)
+        for m in missing:
+            write_marker(spark, landed(m))
+    return spark.read.schema(rows.schema).parquet(path).filter(F.col("extract_month").isin(*wanted))
 
 
 def read_extracts(
@@ -95,7 +108,7 @@ def extract_materialization(
     build = Build(spark, base_dir)
     counts = []
     for source, (table, _m) in SOURCES.items():
-        stored = land_extracts(spark, getattr(build.raw, table), source, store_dir, state_prefix, months)
+        stored = land_extracts(spark, getattr(build.raw, table), source, store_dir, state_prefix, months, build.profile.state_prefix)
         counts.append(
             stored.groupBy(F.col("extract_month").cast("string").alias("extract_month"))
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -121,6 +134,12 @@ REFRESH_COLUMNS = [
 ]
 
 
+def _contents(rows: DataFrame) -> str:
+    """A name for the rows of a table, whatever their order."""
+    n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    return f"{n}_{total or 0}"
+
+
 class MonitoringStore:
     """Landed facts plus versions of the monitoring table under ``path``."""
 
@@ -133,40 +152,47 @@ class MonitoringStore:
     def _landed(self, source: str) -> str:
         return os.path.join(self.path, "landed", source)
 
-    def _land(self, raw: DataFrame, source: str) -> None:
-        rows = with_extract_month(raw, source)
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("extract_month")
-            .parquet(self._landed(source))
-        )
-
-    def _read_landed(self, source: str) -> DataFrame | None:
-        path = self._landed(source)
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).drop("extract_month")
+    def _read_landed(self, source: str, schema: StructType, months: list[str]) -> DataFrame:
+        """Landed facts of all batches for the given event months."""
+        rows = self.spark.read.schema(schema).parquet(self._landed(source))
+        return rows.filter(F.col("COMPETENCIA").isin(*months)).select(*schema.names)
 
     def current(self) -> DataFrame | None:
         return self.table.read(self.spark)
 
     def refresh(self, admissions_batch: DataFrame, production_batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch of raw extracts and return the new table version."""
+        """Merge one batch of raw extracts and return the new table version.
+
+        A batch adds to what other batches landed, also within an extract
+        month. The same ``batch_id`` again replaces what it landed before, so
+        a rerun changes nothing and a corrected extract takes full effect. A
+        batch with exactly the rows of an earlier one counts as that one again."""
         b, profile = self.build, self.build.profile
-        self._land(admissions_batch, "admissions")
-        self._land(production_batch, "production")
         keys = ["CNES", "COMPETENCIA"]
-        touched = (
-            with_admission_month(admissions_fact(admissions_batch, b.diagnosis_dictionary, profile))
-            .select(*keys)
-            .unionByName(production_fact(production_batch, b.procedure_dictionary, profile).select(*keys))
-            .distinct()
+        facts = {
+            "admissions": with_admission_month(admissions_fact(admissions_batch, b.diagnosis_dictionary, profile)),
+            "production": production_fact(production_batch, b.procedure_dictionary, profile),
+        }
+        contents = os.path.join(self.path, "contents", f"{_contents(admissions_batch)}-{_contents(production_batch)}")
+        if path_exists(self.spark, contents):
+            batch_id = int(min(list_names(self.spark, contents)))
+        else:
+            write_marker(self.spark, os.path.join(contents, f"{batch_id:012d}"))
+        # Keys are noted before anything is replaced: a refresh that stops
+        # half-way still knows them when it runs again.
+        noted = os.path.join(self.path, "touched", f"{batch_id:012d}")
+        for source, rows in facts.items():
+            landed = os.path.join(self._landed(source), f"batch={batch_id}")
+            if path_exists(self.spark, landed):
+                replaced = self.spark.read.schema(rows.schema).parquet(landed)
+                replaced.select(*keys).distinct().write.mode("append").parquet(noted)
+            rows.select(*keys).distinct().write.mode("append").parquet(noted)
+            rows.write.mode("overwrite").partitionBy("COMPETENCIA").parquet(landed)
+        touched = self.spark.read.parquet(noted).distinct()
+        months = [r[0] for r in touched.select("COMPETENCIA").distinct().collect() if r[0] is not None]
+        adm, prod = (
+            self._read_landed(source, rows.schema, months).join(touched, keys, "left_semi") for source, rows in facts.items()
         )
-        adm = with_admission_month(admissions_fact(self._read_landed("admissions"), b.diagnosis_dictionary, profile))
-        prod = production_fact(self._read_landed("production"), b.procedure_dictionary, profile)
-        adm = adm.join(touched, keys, "left_semi")
-        prod = prod.join(touched, keys, "left_semi")
         recomputed = monitoring_table(
             facility_monthly_admissions(adm, profile),
             facility_monthly_production(prod, profile),
@@ -175,16 +201,17 @@ class MonitoringStore:
             profile,
         )
         # Touched keys that no longer qualify (no name) must also leave the table.
-        prev_v = self.table.latest(self.spark, before=batch_id)
+        prev_v = self.table.latest(self.spark)
+        version = 0 if prev_v is None else prev_v + 1
         if prev_v is None:
             merged = recomputed
         else:
             prev = self.table.read(self.spark, prev_v)
             merged = prev.join(touched, keys, "left_anti").unionByName(recomputed)
         merged = merged.select(*MONITORING_COLUMNS)
-        merged.write.mode("overwrite").parquet(self.table._version_dir(batch_id))
-        write_marker(self.spark, self.table._marker(batch_id))
-        return self.table.read(self.spark, batch_id)
+        merged.write.mode("overwrite").parquet(self.table._version_dir(version))
+        write_marker(self.spark, self.table._marker(version))
+        return self.table.read(self.spark, version)
 
 
 def refresh_result(table: DataFrame) -> DataFrame:

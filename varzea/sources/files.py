@@ -217,6 +217,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a stored table at ``path`` finished writing (its ``_SUCCESS``
     marker exists)."""
