@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from varzea.plans.audits import extract_month
 from varzea.plans.build import Build
-from varzea.plans.stores import MonitoringStore, extract_materialization, land_extracts
+from varzea.plans.stores import MonitoringStore, extract_materialization, land_extracts, read_extracts
 from varzea.sources.tables import read_table
 from varzea.streaming import jobs as S
 
@@ -88,6 +88,48 @@ def test_refresh_equals_full_build_and_is_idempotent(spark, tmp_dir):
         assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_extract_store_adds_missing_months_and_selects_by_state(spark, tmp_dir):
+    raw = read_table(spark, data_dir("sf0.001"), "admissions")
+    month = extract_month("ANO_CMPT", "MES_CMPT")
+    one = land_extracts(spark, raw, "admissions", tmp_dir, months=["2025-02"])
+    assert one.count() == raw.filter(month == "2025-02").count() > 0
+    year = land_extracts(spark, raw, "admissions", tmp_dir)
+    assert year.count() == raw.filter(month.between("2025-01", "2025-12")).count()
+    assert land_extracts(spark, raw, "admissions", tmp_dir, state_prefix="15").count() == 0
+    kept = read_extracts(spark, tmp_dir, "admissions", states=["13"], months=["2025-02"])
+    assert kept.count() == one.count()
+
+
+def test_refresh_with_a_split_extract_and_a_correction(spark, tmp_dir):
+    b = Build(spark, data_dir("sf0.001"))
+    store = MonitoringStore(spark, os.path.join(tmp_dir, "m"), b)
+    adm, prod = b.raw.admissions, b.raw.outpatient_production
+    half = F.pmod(F.crc32("N_AIH"), F.lit(2)) == 0
+    # Every extract month comes in two batches. The first also brings production
+    # that its correction takes back.
+    store.refresh(adm.filter(half), prod, 1)
+    store.refresh(adm.filter(~half | half.isNull()), prod.limit(0), 2)
+    got, full = store.current(), b.monitoring_table
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    fewer = prod.filter(F.col("CMP") != "202503")
+    got = store.refresh(adm.filter(half), fewer, 1)
+    totals = F.sum("TOTAL_PRODUCAO_AP"), F.sum("TOTAL_INTERNACOES")
+    lost = full.agg(*totals).first()[0] - got.agg(*totals).first()[0]
+    assert lost > 0 and got.agg(*totals).first()[1] == full.agg(*totals).first()[1]
+
+
+def test_incremental_prompts_take_months_that_arrive_later(spark, tmp_dir):
+    from varzea.plans.prompting import incremental_prompts, whole_table_rules
+
+    base = data_dir("sf0.001")
+    monitoring = Build(spark, base).monitoring_table
+    months = sorted(r[0] for r in monitoring.select("COMPETENCIA").distinct().collect())[:4]
+    for known in ([months[0], months[2]], months[:3], months):  # the second month comes after the third
+        got = incremental_prompts(spark, monitoring.filter(F.col("COMPETENCIA").isin(*known)), tmp_dir).drop("steps")
+    whole = whole_table_rules(spark, base).filter(F.col("COMPETENCIA").isin(*months))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
 def test_incremental_prompts_resume_and_match_whole_table(spark, tmp_dir):
     from varzea.plans.prompting import incremental_prompts, whole_table_rules
 

@@ -21,7 +21,7 @@ from varzea.operators.prompts import DEFAULT_TEMPLATE, Template, prompt_id, rend
 from varzea.plans.build import Build
 from varzea.plans.lookback import HISTORY_SQL, HISTORY_FIELDS, alert_state, peak_columns, rule_codes, with_lookback
 from varzea.plans.sqlkit import with_gold
-from varzea.sources.files import is_complete, path_exists, write_json_records, write_marker
+from varzea.sources.files import path_exists, write_json_records, write_marker
 from varzea.workspace import scratch_dir
 
 
@@ -117,31 +117,29 @@ def incremental_prompts(
 ) -> DataFrame:
     """Prompt rule results built one month at a time under ``work_dir``.
 
-    The monitoring table is stored once, partitioned by month; each step reads
-    one month (partition pruning) and the previous state, writes its results
-    and the new state, then commits a marker. A rerun skips committed months
-    and resumes from the last committed state. Returns the union of all steps
-    with the number of steps taken.
+    Months without a committed step are stored partitioned by month; each step
+    reads one of them (partition pruning) and the previous state, writes its
+    results and the new state, then commits a marker. A rerun skips committed
+    months, so a month that arrived since the last run costs one step. A month
+    older than committed ones changes the history of all after it: markers
+    carry a month's place, so those are done again. Returns the union of all
+    steps with the number of months.
     """
-    table = os.path.join(work_dir, "monitoring")
-    if not is_complete(spark, table):
-        monitoring.write.mode("overwrite").partitionBy("COMPETENCIA").parquet(table)
-    stored = spark.read.parquet(table)
-    months = [r[0] for r in stored.select("COMPETENCIA").distinct().orderBy("COMPETENCIA").collect()]
+    months = [r[0] for r in monitoring.select("COMPETENCIA").distinct().orderBy("COMPETENCIA").collect()]
+    tags = {m: f"{m.replace('-', '')}-{place}" for place, m in enumerate(months)}
+    open_ = [m for m in months if not path_exists(spark, os.path.join(work_dir, "done", tags[m]))]
+    if open_:
+        table = scratch_dir(spark, "open-months")
+        monitoring.filter(F.col("COMPETENCIA").isin(*open_)).write.partitionBy("COMPETENCIA").parquet(table)
+        pending = spark.read.schema(monitoring.schema).parquet(table)
     state = None
     for m in months:
-        tag = m.replace("-", "")
-        out_path = os.path.join(work_dir, "steps", f"month={tag}")
-        state_path = os.path.join(work_dir, "state", f"month={tag}")
-        done = os.path.join(work_dir, "done", tag)
-        if path_exists(spark, done):
-            state = spark.read.parquet(state_path)
-            continue
-        rows = stored.filter(F.col("COMPETENCIA") == m).withColumn("COMPETENCIA", F.lit(m))
-        out, new_state = _step(rows, state, profile)
-        out.write.mode("overwrite").parquet(out_path)
-        new_state.write.mode("overwrite").parquet(state_path)
-        write_marker(spark, done)
+        state_path = os.path.join(work_dir, "state", tags[m])
+        if m in open_:
+            out, new_state = _step(pending.filter(F.col("COMPETENCIA") == m), state, profile)
+            out.write.mode("overwrite").parquet(os.path.join(work_dir, "steps", f"month={m.replace('-', '')}"))
+            new_state.write.mode("overwrite").parquet(state_path)
+            write_marker(spark, os.path.join(work_dir, "done", tags[m]))
         state = spark.read.parquet(state_path)
     steps = spark.read.parquet(os.path.join(work_dir, "steps"))
     return steps.select(
