@@ -86,3 +86,11 @@ def test_period_label(spark):
 
 def test_trimmed_removes_tabs_and_spaces(spark):
     assert one_col(spark, ["\t a \n", "  ", None], trimmed) == ["a", "", None]
+
+
+def test_sentinel_prefixes_of_any_length(spark):
+    from varzea.functions import sentinel_prefix
+
+    rows = spark.createDataFrame([("A001",), ("A010",), ("B5",), ("Z99",), (None,)], "d string")
+    got = [r[0] for r in rows.select(sentinel_prefix("d", (("A001", "x"), ("A0", "y"), ("B", "z")))).collect()]
+    assert got == ["A001", "A0", "B", None, None]

@@ -29,6 +29,7 @@ from varzea.functions.rules import (
     pressure_status,
     season_of_key,
     season_of_month,
+    sentinel_prefix,
     sentinel_priority,
 )
 
@@ -53,6 +54,7 @@ __all__ = [
     "pressure_status",
     "season_of_key",
     "season_of_month",
+    "sentinel_prefix",
     "sentinel_priority",
     "to_number",
     "trimmed",

@@ -55,6 +55,12 @@ def sentinel_priority(diagnosis: Column | str, sentinels=P.SENTINELS) -> Column:
     return expr
 
 
+def sentinel_prefix(diagnosis: Column | str, sentinels=P.SENTINELS) -> Column:
+    """The first sentinel prefix, of any length, of a diagnosis code, else null."""
+    d = _col(diagnosis)
+    return F.coalesce(*[F.when(d.startswith(prefix), F.lit(prefix)) for prefix, _name in sentinels])
+
+
 def effective_capacity(
     management: Column | str,
     existing: Column | str,

@@ -19,6 +19,8 @@ from varzea.functions import (
     month_index,
     month_start,
     season_of_key,
+    sentinel_prefix,
+    sentinel_priority,
     trimmed,
 )
 from varzea.operators.aggregates import box_plot, frequency_table, null_share, top_values
@@ -362,10 +364,11 @@ LEFT JOIN mun m ON m.CODUFMUN = g.MUNIC_RES"""
 
 def sentinel_disease_cases(admissions: DataFrame, profile: P.Profile = P.DEFAULT) -> DataFrame:
     """Admissions with a sentinel disease per facility, month and sentinel."""
-    prefixes = [p for p, _n in profile.sentinels]
-    rank = F.array_position(F.array(*[F.lit(p) for p in prefixes]), F.substring("DIAG_PRINC", 1, 3))
     a = with_admission_month(admissions).select(
-        "CNES", "COMPETENCIA", F.substring("DIAG_PRINC", 1, 3).alias("sentinel"), rank.cast("int").alias("priority")
+        "CNES",
+        "COMPETENCIA",
+        sentinel_prefix("DIAG_PRINC", profile.sentinels).alias("sentinel"),
+        sentinel_priority("DIAG_PRINC", profile.sentinels).alias("priority"),
     ).filter(F.col("priority") > 0)
     return a.groupBy("CNES", "COMPETENCIA", "sentinel", "priority").agg(F.count(F.lit(1)).alias("cases"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varzea import profile as P
-from varzea.functions import is_waterborne, occupancy_rate, pressure_status
+from varzea.functions import is_waterborne, occupancy_rate, pressure_status, sentinel_prefix
 from varzea.operators.replies import recover_json
 from varzea.plans.audits import extract_month
 from varzea.plans.cleaning import admissions_fact, production_fact, with_admission_month
@@ -209,11 +209,10 @@ def sentinel_alerts_stream(
     fact = admissions_fact(read_landing(spark, source_dir, ADMISSIONS_SCHEMA), diagnoses, profile).withColumn(
         "_extract", extract_month("ANO_CMPT", "MES_CMPT")
     )
-    prefixes = [p for p, _n in profile.sentinels]
-    code = F.substring("DIAG_PRINC", 1, 3)
+    code = sentinel_prefix("DIAG_PRINC", profile.sentinels)
     agg = (
         with_admission_month(fact)
-        .filter(code.isin(*prefixes))
+        .filter(code.isNotNull())
         .groupBy("CNES", "COMPETENCIA", code.alias("sentinel"))
         .agg(F.count(F.lit(1)).alias("cases"), F.min("_extract").alias("first_extract"))
     )
