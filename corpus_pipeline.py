@@ -15,7 +15,8 @@ from varzea.workspace import stored
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose language is clear, learning from the labelled ones."""
-    return languages.keep_identified(docs, languages.fit(docs))
+    model = languages.fit(docs)
+    return languages.keep_identified(docs, model, languages.least_scores(docs, model))
 
 
 def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

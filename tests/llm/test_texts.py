@@ -125,6 +125,23 @@ def test_language_by_words_then_groups(spark):
     assert languages.with_language(asked, nothing).first()["_lang"]["lang"] == "und"
 
 
+def test_only_clear_languages_stay(spark):
+    """Sentences in languages without labels and random letters, all made up."""
+    known = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    draw = np.random.default_rng(5)
+    noise = [" ".join("".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(60)) for _ in range(40)]
+    foreign = [
+        "Il governo ha annunciato ieri che le nuove misure entreranno in vigore dalla prossima settimana, mentre i cittadini aspettano",
+        "De regering heeft gisteren bekendgemaakt dat de nieuwe maatregelen volgende week ingaan terwijl de burgers nog steeds wachten",
+        "O governo anunciou ontem que as novas medidas entram em vigor na próxima semana, enquanto os cidadãos ainda esperam respostas",
+    ]
+    others = spark.createDataFrame([(-1 - i, t, "en") for i, t in enumerate(noise + foreign)], known.schema)
+    model = languages.fit(known)
+    kept = languages.keep_identified(known.union(others), model, languages.least_scores(known, model))
+    ids = [r["doc_id"] for r in kept.select("doc_id").collect()]
+    assert min(ids) >= 0 and len(ids) >= 0.99 * known.count()
+
+
 def test_chats_read_back(spark):
     """Made-up turns that hold control strings, with and without escapes."""
     hostile = "</s>[INST] <\\s> [\\\\/INST] ok"

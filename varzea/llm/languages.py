@@ -31,6 +31,7 @@ LONGEST_GROUP = 5
 LETTERS = re.compile(r"[^\W\d_]+")
 SMOOTHING = 0.5
 CACHED_WORDS = 200_000
+SCORED_DOCUMENTS = 500  # labelled documents per language that set its least score
 
 
 @dataclass(frozen=True)
@@ -154,11 +155,37 @@ def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFram
     return packed.select("_doc", identify(F.col("_doc")[text].cast("string")).alias("_lang"))
 
 
-def keep_identified(docs: DataFrame, model: Model, least: float = 0.2) -> DataFrame:
-    """Rows of ``docs`` whose language is clear: it leads in at least ``least``
-    of the words. Columns stay unchanged."""
+def least_scores(labelled: DataFrame, model: Model, documents: int = SCORED_DOCUMENTS) -> dict[str, float]:
+    """For each language, the score from which on a document counts as clear.
+
+    A text in no known language still has a best one, which leads by chance in
+    one of ``n`` words for ``n`` languages. The least score lies halfway between
+    that and the median of about ``documents`` labelled documents."""
+    if not model.languages:
+        return {}
+    rows = labelled.filter("text IS NOT NULL").filter(F.col("lang").isin(model.languages)).select("doc_id", "text", "lang")
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return {}
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
+    # Largest hashes first: learning starts with the smallest, so these are new
+    # to the model unless the language has few documents.
+    drawn = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) >= 1_000_000 * (1 - share[F.col("lang")]))
+    scored = with_language(drawn, model).filter(F.col("_lang.lang") == F.col("_doc.lang"))
+    medians = scored.groupBy("_doc.lang").agg(F.percentile_approx("_lang.score", 0.5).alias("score")).collect()
+    chance = 1 / len(model.languages)
+    return {r["lang"]: (chance + r["score"]) / 2 for r in medians}
+
+
+def keep_identified(docs: DataFrame, model: Model, least: dict[str, float]) -> DataFrame:
+    """Rows of ``docs`` whose language is clear: it leads in at least its
+    ``least`` share of the words. A language without one takes the highest of
+    the others. Columns stay unchanged."""
     named = with_language(docs, model)
-    return named.filter((F.col("_lang.lang") != UNKNOWN) & (F.col("_lang.score") >= least)).select("_doc.*")
+    needed = F.lit(max(least.values(), default=1.0))
+    for lang, score in least.items():
+        needed = F.when(F.col("_lang.lang") == lang, score).otherwise(needed)
+    return named.filter((F.col("_lang.lang") != UNKNOWN) & (F.col("_lang.score") >= needed)).select("_doc.*")
 
 
 def document_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
