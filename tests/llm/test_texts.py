@@ -77,6 +77,21 @@ def test_cutoffs_need_evidence(spark):
     assert cutoffs["bb"]["symbols_per_word"] is None
 
 
+def test_strata_with_few_labels_share_cutoffs(spark):
+    """Four small languages, a null one and one without labels: none has enough
+    labels alone. The last documents are full of symbols."""
+    langs = ["aa"] * 3000 + ["bb", "cc", "dd", None] * 400
+    good = [(i, " ".join(f"plain{k}" for k in range(25)), lang) for i, lang in enumerate(langs)]
+    bad = [(10_000 + i, " ".join(f"plain{k} #" for k in range(25)), lang) for i, lang in enumerate(["aa", "bb", None, "new"])]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    labels = docs.filter("doc_id < 10000").selectExpr("doc_id", "1 AS quality")
+    for labelled in (labels, labels.filter("doc_id < 3010")):
+        judged = {r["_doc"]["doc_id"]: r for r in quality.judge(docs, labelled).collect()}
+        assert len(judged) == len(good) + len(bad)
+        assert not any(judged[i]["_measures"]["base_failed"] for i in judged)
+        assert [i for i in judged if not judged[i]["_kept"]] == [i for i, _, _ in bad]
+
+
 def test_pieces_round_trip(spark, docs):
     decoded = pieces.decode_documents(pieces.encode_documents(docs)).collect()
     assert sorted((r["text"] for r in decoded)) == sorted([t or "" for t in TEXTS] + [TEXTS[3], "no id"])

@@ -15,8 +15,9 @@ How a cutoff is chosen, for each stratum (by default: language) and rule:
 * Candidates are tested in order until the first failure (fixed-sequence
   testing), so trying many of them costs no error level. Across rules and
   strata the level is divided (Bonferroni).
-* A stratum with too few labelled documents gets no cutoffs. Its documents
-  face the base rules alone.
+* Strata with too few labelled documents for any cutoff are pooled. The cutoffs
+  certified on the pool hold for them, and for strata without labels. If the
+  pool is too small as well, the smallest of the other strata join it.
 
 All of it runs as built-in functions: two passes over the text, one to count
 the labelled documents and one to judge all of them. Nothing but the counts is
@@ -50,7 +51,8 @@ CANDIDATES = {
 class Risk:
     """``share``: most of the good documents of a stratum that all rules
     together may reject; ``error``: the chance that any guarantee fails;
-    ``strata``: strata that can have cutoffs, those with most labels first."""
+    ``strata``: strata that can have cutoffs of their own, those with most
+    labels first."""
 
     share: float = 0.02
     error: float = 0.05
@@ -139,7 +141,10 @@ def _lower_tail(k: Column, n: Column, share: Column) -> Column:
 
 def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
     """One row per stratum (``_stratum``) with the strictest certified cutoff of
-    each rule, null where none passed.
+    each rule, null where none passed, and one row for the pool.
+
+    ``_scope`` is ``own`` for strata with enough labels, ``few`` for those that
+    the pool's cutoffs judge, and ``pool``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good). A document labelled
     both ways counts as not good."""
@@ -156,11 +161,36 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     above = [
         F.array(*[F.count_if(F.col("_measures")[rule] > c) for c in cutoffs]).alias(rule) for rule, cutoffs in CANDIDATES.items()
     ]
-    counts = holdout.groupBy("_stratum").agg(F.count("*").alias("_n"), *above)
-    counts = counts.orderBy(F.desc("_n"), F.asc_nulls_first("_stratum")).limit(risk.strata)
-    level = F.lit(risk.error / len(CANDIDATES)) / F.count("*").over(Window.partitionBy(F.lit(0)))
+    # The row of all strata together comes first, then the largest ones.
+    counts = holdout.rollup("_stratum").agg(F.grouping("_stratum").alias("_all"), F.count("*").alias("_n"), *above)
+    order = [F.desc("_all"), F.desc("_n"), F.asc_nulls_first("_stratum")]
+    counts = counts.orderBy(*order).limit(risk.strata + 1)
+    everything = Window.partitionBy(F.lit(0))
+    so_far = everything.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def left(count: Column) -> Column:
+        """What remains of all documents without the strata up to this one."""
+        return F.sum(F.when(F.col("_all") == 1, count).otherwise(-count)).over(so_far)
+
     share = F.lit(risk.share / len(CANDIDATES))
-    leveled = counts.withColumn("_level", level)
+
+    def enough(n: Column, parts: Column) -> Column:
+        """Whether a cutoff above all ``n`` documents passes at its level."""
+        return n * F.log(1 - share) <= F.log(F.lit(risk.error / len(CANDIDATES)) / parts)
+
+    rests = F.struct(left(F.col("_n")).alias("_n"), *[F.array(*[left(F.get(r, F.lit(i))) for i in range(len(c))]).alias(r) for r, c in CANDIDATES.items()])
+    ranked = counts.withColumn("_rank", F.row_number().over(everything.orderBy(*order)) - 1).withColumn("_rest", rests)
+    # Only the numbers of documents decide who is pooled, never their measures.
+    split = ranked.withColumn("_own", (F.col("_all") == 0) & enough(F.col("_n"), F.col("_rank") + 1))
+    split = split.withColumn("_parts", F.count_if("_own").over(everything) + 1)
+    fits = (F.col("_rank") < F.col("_parts")) & ((F.col("_rank") == 0) | enough(F.col("_rest._n"), F.col("_parts")))
+    pool = F.max_by("_rest", F.when(fits, F.col("_rank"))).over(everything)
+    tested = split.withColumn("_pool", pool).select(
+        "_stratum",
+        F.when(F.col("_all") == 1, "pool").when(F.col("_own"), "own").otherwise("few").alias("_scope"),
+        (F.lit(risk.error / len(CANDIDATES)) / F.col("_parts")).alias("_level"),
+        *[F.when(F.col("_all") == 1, F.col("_pool")[c]).otherwise(F.col(c)).alias(c) for c in ("_n", *CANDIDATES)],
+    )
 
     def strictest(rule: str) -> Column:
         passes = F.transform(F.col(rule), lambda k: _lower_tail(k, F.col("_n"), share) <= F.col("_level"))
@@ -169,7 +199,7 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
         last = F.when(first_failure == 0, F.lit(len(CANDIDATES[rule]))).otherwise(first_failure - 1).cast("int")
         return F.get(F.array(*[F.lit(c) for c in CANDIDATES[rule]]), last - 1).alias(rule)
 
-    return leveled.select("_stratum", F.struct(*[strictest(rule) for rule in CANDIDATES]).alias("_cutoffs"))
+    return tested.select("_stratum", "_scope", F.struct(*[strictest(rule) for rule in CANDIDATES]).alias("_cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
@@ -177,7 +207,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
 
     A document is rejected with fewer than 20 words, with over 30 % of its
     words in repeated 8-word windows, or above a certified cutoff of its
-    stratum. Null and empty texts have no words and are rejected. Repeated rows
+    stratum, or of the pool if that has too few labels. Null and empty texts have no words and are rejected. Repeated rows
     are judged alike, each on its own; a null stratum is a stratum. Without
     labels the base rules decide alone."""
     counts = F.struct(*[v.alias(k) for k, v in surface_counts(F.col("_doc.text")).items()])
@@ -193,9 +223,16 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
         "_doc", F.struct(*[v.alias(k) for k, v in measures.items()]).alias("_measures")
     )
     cutoffs = certified_cutoffs(docs, labels, stratum, risk)
-    # At most ``risk.strata`` rows, so broadcasting is safe at any corpus size.
-    judged = measured.join(F.broadcast(cutoffs), F.col("_doc")[stratum].eqNullSafe(F.col("_stratum")), "left")
-    over = [F.coalesce(F.col("_measures")[r] > F.col("_cutoffs")[r], F.lit(False)) for r in CANDIDATES]
+    # All cutoffs in one row, so the labelled texts are read once. It holds at most
+    # ``risk.strata`` strata and is safe to broadcast at any corpus size.
+    own = F.when(F.col("_scope") == "own", F.struct("_stratum", "_cutoffs"))
+    pooled = F.when(F.col("_scope") == "pool", F.col("_cutoffs"))
+    table = cutoffs.agg(F.collect_list(own).alias("_own"), F.first(pooled, ignorenulls=True).alias("_pooled"))
+    judged = measured.join(F.broadcast(table), F.lit(True), "left")
+    # A stratum of its own keeps to its cutoffs, also where one of them is null.
+    matching = F.get(F.filter("_own", lambda s: s["_stratum"].eqNullSafe(F.col("_doc")[stratum])), F.lit(0))
+    used = F.coalesce(matching["_cutoffs"], F.col("_pooled"))
+    over = [F.coalesce(F.col("_measures")[r] > used[r], F.lit(False)) for r in CANDIDATES]
     # One test over both sides of the join: a filter on it stays above the join.
     # Taken apart, it would move below the projections and repeat their work.
     failed = F.array(F.col("_measures")["base_failed"], *over)
