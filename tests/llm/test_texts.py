@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -50,6 +51,29 @@ def test_contained_license_is_suppressed(spark):
     assert {d["label"] for d in row["_found"]} == {"lgpl-3.0"}
 
 
+def spellings(expression):
+    """Every text that one of the license expressions matches."""
+    choice = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]|([^()\]])\?", expression)
+    if not choice:
+        yield expression.replace(r"\w+", "what")
+        return
+    ways = choice[1].split("|") if choice[1] is not None else list(choice[3] or choice[4])
+    for way in [*ways, *([""] if choice[2] or choice[4] else [])]:
+        yield from spellings(expression[: choice.start()] + way + expression[choice.end() :])
+
+
+def test_every_license_rule_is_reached(spark):
+    """A text that holds nothing but one match, broken over lines."""
+    rows = [
+        (label, rank, text.replace(" ", "\n"))
+        for label, _, rank, expression in licenses.signature_rules()
+        for text in islice(spellings(expression), 60)
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "label string, rank int, text string").repartition(8))
+    missed = found.filter("NOT exists(_found, d -> d.label = _doc.label AND d.rank = _doc.rank)").select("_doc.*").collect()
+    assert not missed
+
+
 def test_quality_counts(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = quality.judge(docs, labels).collect()
