@@ -96,3 +96,13 @@ def test_lists_apply_as_of_the_capture(spark):
     judged = urls.judge_captures(captures, entries).collect()
     assert len(judged) == 10
     assert {r["page_id"]: r["blocked"] for r in judged} == {r[0]: r[3] for r in asked}
+
+
+def test_listed_paths_keep_their_case(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "http://EXAMPLE.com/Ads/1", day), (2, "http://example.com/ads/1", day), (3, "http://a.example.com./v1./x", day)]
+    captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp")
+    listed = [("x", "Example.com/Ads/", True, day), ("x", "A.example.com//v1.", True, day), ("x", "/ads", True, day)]
+    entries = spark.createDataFrame(listed, "list string, pattern string, added boolean, at timestamp")
+    found = {r["page_id"]: r["pattern"] for r in urls.judge_captures(captures, entries).collect()}
+    assert found == {1: "example.com/Ads", 2: None, 3: "a.example.com/v1."}

@@ -36,6 +36,14 @@ def covering_patterns(url: Column) -> Column:
     return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, paths)))
 
 
+def normal_pattern(pattern: Column) -> Column:
+    """A pattern as ``covering_patterns`` writes it. Only the host is lowered:
+    paths differ by letter case."""
+    parts = F.split(pattern, "/")
+    host = F.rtrim(F.lower(F.get(parts, F.lit(0))), F.lit("."))
+    return F.array_join(F.concat(F.array(host), F.array_remove(F.slice(parts, 2, F.size(parts)), "")), "/")
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals in which each pattern of a list is active, end exclusive, null
     for open ones.
@@ -43,7 +51,7 @@ def validity(entries: DataFrame) -> DataFrame:
     ``entries``: ``list``, ``pattern``, ``added`` (false: removed), ``at``.
     Entries without pattern or date are void. Repeated entries count once; of
     an addition and a removal at the same moment the removal holds."""
-    dated = entries.filter("pattern IS NOT NULL AND at IS NOT NULL").withColumn("pattern", F.rtrim(F.lower("pattern"), F.lit("/.")))
+    dated = entries.filter("pattern IS NOT NULL AND at IS NOT NULL").withColumn("pattern", normal_pattern(F.col("pattern")))
     settled = dated.groupBy("list", "pattern", "at").agg(F.min(F.coalesce("added", F.lit(False))).alias("added"))
     until = F.lead("at").over(Window.partitionBy("list", "pattern").orderBy("at"))
     return settled.withColumn("until", until).filter("added").select("list", "pattern", F.col("at").alias("since"), "until")
