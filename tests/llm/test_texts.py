@@ -214,3 +214,15 @@ def test_tagger_learns_other_spellings(spark):
     assert private.tagged_spans(asked, [private.pattern_spans(asked[0])], tagger) == [[(3, 11, 30)]]
     empty = docs.limit(0)
     assert private.fit_tagger(empty) is None and private.redact_private(empty, None).count() == 0
+
+
+def test_tagger_finds_odd_addresses(spark):
+    """Invented addresses, labelled by the patterns in their usual form."""
+    draw = np.random.default_rng(0)
+    names = ["ana", "luis.b", "maria", "joao", "rita_k"]
+    rows = [(i, f"write to {draw.choice(names)}{i % 7}@correo{i % 5}.example or see 10.{i % 250}.3.{i % 99} at 10:30 today") for i in range(1500)]
+    tagger = private.fit_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    for kind, odd in ((0, "josé@correo.example"), (0, "joséluis@correo.example"), (0, "ana @ correo.example"), (1, "2001:db8:12:7::a1:9")):
+        text = f"write to {odd} or see you at 10:30 today" if kind == 0 else f"write to me or see {odd} at 10:30 today"
+        start = text.index(odd)
+        assert private.tagged_spans([text], [private.pattern_spans(text)], tagger) == [[(kind, start, start + len(odd))]]

@@ -1,16 +1,19 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Fixed patterns find the usual spellings. A character tagger adds the unusual
-ones, such as a phone number without its plus sign or a card number with dots.
+ones, such as a phone number without its plus sign, a card number with dots, an
+e-mail address with accents or blanks, or an IPv6 address.
 It is trained on labelled spans: those of the patterns in a bounded sample of
 documents, each also written in other ways. The tagger reads every stretch of
 text with a digit or an at sign that the patterns leave unexplained; no other
 stretch can hold one of these kinds. What it finds has to pass the same checks
-as a pattern match (checksum, number range, number of digits).
+as a pattern match (checksum, number range, number of digits), or for addresses
+a check of their shape.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -35,6 +38,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
+# Unusual spellings: letters of any script, blanks around signs, dots in brackets.
+_ODD_EMAIL = re.compile(r"[^\W_][\w.%+-]* ?@ ?[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+_ODD_IP = re.compile(r"(?<![0-9])([0-9]{1,3})(\[\.\]|\(\.\)| \. )([0-9]{1,3})\2([0-9]{1,3})\2([0-9]{1,3})(?![0-9])")
+_LONG_IP = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?<!(?<!:):)(?!\w)")
+LONGEST_NAME, LONGEST_HOST = 64, 255
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -80,6 +88,37 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _in_word(c: str) -> bool:
+    """Letters of scripts with capitals, and digits; others set no blanks."""
+    return "0" <= c <= "9" or c.lower() != c.upper()
+
+
+def _cut(text: str, span: Span) -> bool:
+    """Whether a pattern found only a part of an e-mail address, up to an accent."""
+    kind, start, end = span
+    return kind == 0 and ((start > 0 and _in_word(text[start - 1])) or (end < len(text) and _in_word(text[end])))
+
+
+def _is_long_ip(text: str) -> bool:
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    # Names in code can look alike, such as abc::def.
+    return len(re.findall("[0-9A-Fa-f]+", text)) > 1 and any("0" <= c <= "9" for c in text)
+
+
+def _addresses(text: str, start: int, end: int) -> Iterator[Span]:
+    """The whole e-mail and IP addresses that a stretch holds or touches."""
+    first, last = max(0, start - LONGEST_NAME), min(len(text), end + LONGEST_HOST)
+    for kind, pattern in ((0, _ODD_EMAIL), (1, _ODD_IP), (1, _LONG_IP)):
+        for m in pattern.finditer(text, first, last):
+            if m.start() >= end or m.end() <= start:
+                continue
+            if pattern is _ODD_EMAIL or (_is_long_ip(m[0]) if pattern is _LONG_IP else all(int(m[i]) <= 255 for i in (1, 3, 4, 5))):
+                yield (kind, *m.span())
+
+
 def unexplained(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     """Stretches around digits and at signs that no span covers."""
     covered = np.zeros(len(text) + 1, bool)
@@ -98,7 +137,17 @@ def unexplained(text: str, spans: list[Span]) -> list[tuple[int, int]]:
 
 
 def _spelled(kind: int, text: str, draw: np.random.Generator) -> str:
-    """Another way to write a span of personal data."""
+    """Another way to write a span of personal data; for IP addresses also one
+    of the longer kind."""
+    if kind == 0:
+        name, _, host = text.partition("@")
+        accent = draw.choice(list("áéíóúñüçö"))
+        at = int(draw.integers(0, len(name)))
+        return str(draw.choice([f"{name[:at]}{accent}{name[at + 1:]}@{host}", f"{name} @ {host}", f"{name}@ {host}", f"{name}@{accent}{host}"]))
+    if kind == 1:
+        groups = [f"{g:x}" for g in draw.integers(0, 65536, 8)]
+        short = ":".join(groups[:2]) + "::" + ":".join(groups[2 : int(draw.integers(3, 6))])
+        return str(draw.choice([":".join(groups), short, text.replace(".", "[.]"), text.replace(".", " . ")]))
     if kind == 2:
         digits = _digits(text)
         return draw.choice([".", "/", "-", " "]).join(digits[i : i + 4] for i in range(0, len(digits), 4))
@@ -156,10 +205,22 @@ def fit_tagger(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, windows: in
 
 
 def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
-    """Spans that the tagger adds to the ``known`` ones, without overlap."""
+    """Spans that the tagger adds to the ``known`` ones. They overlap only those
+    that hold a part of an address."""
+    known = [[s for s in spans if not _cut(text, s)] for text, spans in zip(texts, known)]
     places = [(i, a, b) for i, text in enumerate(texts) for a, b in unexplained(text, known[i])]
     added: list[list[Span]] = [[] for _ in texts]
+
+    def add(i: int, span: Span) -> None:
+        if not any(x < span[2] and span[1] < y for _, x, y in known[i] + added[i]):
+            added[i].append(span)
+
     for (i, at, end), tags in zip(places, tagger.tag([texts[i][a:b] for i, a, b in places])):
+        # The shape alone tells an address without blanks; the tagger has to
+        # confirm others, as "a @ b.mean" can be code.
+        for span in _addresses(texts[i], at, end):
+            if " " not in texts[i][span[1] : span[2]] or tags[max(0, span[1] - at) : span[2] - at].any():
+                add(i, span)
         starts = np.flatnonzero(tags % 2 == 1)
         for s in starts.tolist():
             kind, e = int(tags[s]) // 2, s + 1
@@ -170,8 +231,8 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> l
             groups = re.findall("[0-9]+", found)
             whole = not (a and texts[i][a - 1].isalnum()) and not (b < len(texts[i]) and texts[i][b].isalnum())
             shaped = kind == 2 or (kind == 3 and len(groups) > 1 and len(_digits(found)) > 9)
-            if shaped and whole and plausible(kind, found) and not any(x < b and a < y for _, x, y in known[i]):
-                added[i].append((kind, a, b))
+            if shaped and whole and plausible(kind, found):
+                add(i, (kind, a, b))
     return added
 
 
