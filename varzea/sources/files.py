@@ -6,14 +6,17 @@ ZIP archive members, JSON-lines prompt records, and the Parquet / JSON writers.
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import zipfile
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from varzea.functions.codes import trimmed
 
@@ -46,6 +49,8 @@ PROMPT_RECORD_SCHEMA = T.StructType(
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+ROWS_PER_BATCH = 10_000
+
 # Spark names Latin-1 by its canonical charset name; the alias 'latin-1' is
 # rejected by the CSV reader.
 _ENCODING_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "utf8": "UTF-8"}
@@ -64,9 +69,8 @@ def read_delimited(
 ) -> DataFrame:
     """Header CSV; every column is text unless ``schema`` pins the types.
 
-    Files with different layouts must be read separately and combined with
-    :func:`varzea.operators.conform.union_extracts`, since one multi-file read
-    aligns columns by position.
+    For files of one layout, since columns are aligned by position; files with
+    different layouts are read with :func:`delimited_rows`.
     """
     reader = (
         spark.read.option("header", True)
@@ -96,75 +100,114 @@ def fixed_width_fields(
     return lines.select(*out)
 
 
-def read_text_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Lines of text files as ``(path, line_no, line)``, decoded from ``encoding``.
-
-    Each file is read whole so that the 1-based line number follows file order;
-    a trailing empty line after the last line break is dropped.
-    """
-    raw = spark.read.format("binaryFile").load(path).select("path", "content")
-    text = raw.select("path", F.decode("content", _encoding(encoding)).alias("text"))
-    pieces = text.select(
-        "path", F.posexplode(F.split(F.col("text"), "\r?\n")).alias("pos", "line")
-    )
-    last = F.max("pos").over(Window.partitionBy("path"))
-    return (
-        pieces.withColumn("_last", last)
-        .filter(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-    )
-
-
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.BinaryType()),
-    ]
-)
-
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole files as ``(path, content)``, the input of the readers below."""
+    return spark.read.format("binaryFile").load(path).select("path", "content")
 
-def _pick_member(names: list[str], wanted: str) -> str | None:
-    """Exact name first, else the first member whose name (or path suffix)
-    matches case-insensitively."""
-    if wanted in names:
-        return wanted
-    low = wanted.lower()
-    for n in names:
-        if n.lower() == low or n.lower().endswith("/" + low):
-            return n
-    return None
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """Lines of ``files`` as ``(path, line_no, line)``, numbered from 1 in file
+    order. ``line`` holds the bytes as they are, without the line end."""
+    # Read as ISO-8859-1, every byte is one character, so nothing is lost.
+    pieces = F.split(F.decode("content", "ISO-8859-1"), "\r\n|\r|\n")
+    ended = F.element_at(pieces, -1) == ""
+    lines = F.when(ended, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return files.select("path", F.posexplode(lines).alias("at", "text")).select(
+        "path", (F.col("at") + 1).cast("long").alias("line_no"), F.encode("text", "ISO-8859-1").alias("line")
+    )
 
-def read_archive_members(spark: SparkSession, path: str, members: list[str]) -> DataFrame:
-    """Lines of named members of ZIP archives as ``(archive, member, line_no,
-    line)`` with ``line`` still binary; missing members are skipped.
 
-    ZIP files are not splittable, so the work spreads by archive.
-    """
-    wanted = list(members)
-
-    def explode(batches):
-        for pdf in batches:
-            rows = []
-            for archive, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    names = zf.namelist()
-                    for w in wanted:
-                        name = _pick_member(names, w)
-                        if name is None:
-                            continue
-                        data = zf.read(name)
-                        lines = data.split(b"\n")
-                        if lines and lines[-1] == b"":
-                            lines = lines[:-1]
-                        for i, ln in enumerate(lines, start=1):
-                            rows.append((archive, name, i, ln.rstrip(b"\r")))
-            yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(explode, ARCHIVE_SCHEMA)
+def delimited_rows(files: DataFrame, columns: list[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Data lines of delimited ``files`` as ``(path, *columns)``, all text.
+
+    Each file's own header tells where a column stands, so files may differ in
+    number and order of columns. A column that a file lacks is null, others are
+    left out. Quoted fields may hold separators, line ends and doubled quotes.
+    Values stay as written; empty ones are null. Empty lines are no data."""
+    wanted = list(columns)
+    # A byte-order mark would otherwise stick to the first column's name.
+    codec = "utf-8-sig" if encoding.lower() in ("utf-8", "utf8") else encoding
+
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(*(c.to_pylist() for c in batch.columns)):
+                text = (content or b"").decode(codec)
+                csv.field_size_limit(len(text) + 1)
+                lines = csv.reader(io.StringIO(text, newline=""), delimiter=sep)
+                header = [name.strip() for name in next(lines, [])]
+                places = [header.index(c) if c in header else None for c in wanted]
+                rows = (
+                    [path, *((line[at] or None) if at is not None and at < len(line) else None for at in places)]
+                    for line in lines
+                    if line
+                )
+                while chunk := list(itertools.islice(rows, ROWS_PER_BATCH)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*chunk)], ["path", *wanted])
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["path", *wanted]])
+    return files.select("path", "content").mapInArrow(parsed, schema)
+
+
+@dataclass(frozen=True)
+class Member:
+    """A file wanted from a ZIP archive. ``anywhere``: a name that only ends with
+    ``name`` will do, so the file may lie in a folder or have a prefix."""
+
+    archive: str
+    name: str
+    anywhere: bool = False
+
+    def found_in(self, names: list[str]) -> str | None:
+        """The member of exactly this name; else the first one that matches
+        whatever the case."""
+        if self.name in names:
+            return self.name
+        low = self.name.lower()
+        return next((n for n in names if n.lower() == low or self.anywhere and n.lower().endswith(low)), None)
+
+
+MEMBER_SCHEMA = "archive string, member string, path string, content binary"
+
+
+def archive_members(files: DataFrame, members: list[Member]) -> DataFrame:
+    """The wanted ``members`` of ZIP archives among ``files``, as files again.
+
+    One row per archive and member: ``archive`` and ``member`` as asked for, the
+    ``path`` inside the archive and the ``content``, both null if the archive
+    lacks the member or can't be read. ZIP files can't be split, so the work
+    spreads by archive."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, content in zip(*(c.to_pylist() for c in batch.columns)):
+                asked = [m for m in members if m.archive == archive]
+                rows = []
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content or b"")) as opened_archive:
+                        names = [m.found_in(opened_archive.namelist()) for m in asked]
+                        rows = [(archive, m.name, n, opened_archive.read(n) if n else None) for m, n in zip(asked, names)]
+                except zipfile.BadZipFile:
+                    rows = [(archive, m.name, None, None) for m in asked]
+                types = [pa.string(), pa.string(), pa.string(), pa.binary()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["archive", "member", "path", "content"]
+                )
+
+    name = F.substring_index("path", "/", -1)
+    archives = files.select(name.alias("archive"), "content").filter(name.isin(*{m.archive for m in members}))
+    return archives.mapInArrow(opened, MEMBER_SCHEMA)
+
+
+def missing_members(found: DataFrame, members: list[Member]) -> DataFrame:
+    """What :func:`archive_members` did not find, as ``(archive, member,
+    missing)``, where ``missing`` is ``archive`` or ``member``."""
+    asked = found.sparkSession.createDataFrame([(m.archive, m.name) for m in members], "archive string, member string")
+    seen = found.groupBy("archive", "member").agg(F.count("path").alias("n"))
+    return (
+        asked.join(seen, ["archive", "member"], "left")
+        .filter(F.coalesce("n", F.lit(0)) == 0)
+        .select("archive", "member", F.when(F.col("n").isNull(), "archive").otherwise("member").alias("missing"))
+    )
 
 
 def read_json_lines(

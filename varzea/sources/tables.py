@@ -24,6 +24,9 @@ RAW_TABLES = (
     "procedure_codes",
     "prompt_requests",
     "model_outputs",
+    "admission_patients",
+    "facility_periods",
+    "source_files",
 )
 
 
@@ -52,6 +55,9 @@ SCHEMAS = {
         "CODUNI", "GESTAO", "UFMUN", "TPUPS", "DT_ATEND", "CMP", "PROC_ID", "CIDPRI", "CBOPROF", "IDADEPAC",
         "SEXOPAC", "QT_APRES", "QT_APROV", "VL_APROV",
     ),
+    "admission_patients": T.StructType([T.StructField("N_AIH", T.StringType()), T.StructField("CO_PACIENTE", T.LongType())]),
+    "facility_periods": _text("CNES", "MES_ATIVACAO", "MES_DESATIVACAO"),
+    "source_files": T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())]),
     "diagnosis_codes": T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.BinaryType())]),
     "procedure_codes": T.StructType([T.StructField("line_no", T.LongType()), T.StructField("line", T.BinaryType())]),
     "prompt_requests": T.StructType(
