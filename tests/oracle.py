@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "municipalities", "facilities", "facility_beds", "facility_names", "admissions",
     "outpatient_production", "diagnosis_codes", "procedure_codes", "prompt_requests", "model_outputs",
+    "admission_patients", "facility_periods",
 )
 
 

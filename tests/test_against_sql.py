@@ -5,10 +5,10 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same
-from varzea.plans import assessments, audits, core, lookback, prompting, reports
+from varzea.plans import assessments, audits, core, lookback, outcomes, prompting, reports, stays, territory
 
 JOBS = []
-for module in (core, reports, lookback, audits, assessments, prompting):
+for module in (core, reports, lookback, audits, assessments, prompting, stays, territory, outcomes):
     for name in sorted(dir(module)):
         if name.endswith("_SQL") and hasattr(module, name[:-4].lower() + "_job"):
             JOBS.append((module, name[:-4].lower()))

@@ -169,8 +169,9 @@ def procedure_dictionary(lines: DataFrame, markers=P.MARKER_PROCEDURES) -> DataF
 # ---------------------------------------------------------------- admissions
 
 
-def _admissions_clean(raw: DataFrame, profile: P.Profile) -> DataFrame:
+def _admissions_clean(raw: DataFrame, profile: P.Profile, keep=()) -> DataFrame:
     return raw.select(
+        *[F.col(c).alias(f"_keep_{c}") for c in keep],
         "N_AIH",
         facility_id("CNES").alias("CNES"),
         "MUNIC_RES",
@@ -190,14 +191,17 @@ def _admissions_rules():
     ]
 
 
-def admissions_fact(raw: DataFrame, diagnoses: DataFrame | None, profile: P.Profile = P.DEFAULT) -> DataFrame:
+def admissions_fact(
+    raw: DataFrame, diagnoses: DataFrame | None, profile: P.Profile = P.DEFAULT, keep=()
+) -> DataFrame:
     """Admissions of state residents with a valid admission date, with the
-    diagnosis name, river season and length of stay. Repeated rows stay.
+    diagnosis name, river season and length of stay. Repeated rows stay. Raw
+    columns named in ``keep`` are carried along after the fact's own columns.
 
     ``diagnoses`` is the output of :func:`diagnosis_dictionary`: a code list of
     bounded size (the ICD-10 vocabulary), so it is broadcast.
     """
-    a = gate(_admissions_clean(raw, profile), _admissions_rules()).drop("_resident")
+    a = gate(_admissions_clean(raw, profile, keep), _admissions_rules()).drop("_resident")
     if diagnoses is not None:
         a = a.join(F.broadcast(diagnoses), "DIAG_PRINC", "left")
     else:
@@ -214,6 +218,7 @@ def admissions_fact(raw: DataFrame, diagnoses: DataFrame | None, profile: P.Prof
         length_of_stay("DT_INTER", "DT_SAIDA").alias("TEMPO_PERMANENCIA"),
         "ANO_CMPT",
         "MES_CMPT",
+        *[F.col(f"_keep_{c}").alias(c) for c in keep],
     )
 
 
