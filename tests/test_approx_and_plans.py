@@ -93,3 +93,13 @@ def test_exact_quantiles_match_sorted_interpolation(spark):
             groups.setdefault(g, []).append(v)
     for g, vals in groups.items():
         assert got[g] == tuple(brute(vals, p) for p in (0.25, 0.5, 0.75)), g
+
+
+def test_one_extreme_value_leaves_the_steps_even(spark):
+    from varzea.operators import aggregates
+
+    values = spark.range(20_000).selectExpr("'a' AS _g", "id * 0.001D AS _v").unionAll(spark.sql("SELECT 'a', 1e15D"))
+    steps = aggregates._in_steps(values).groupBy("_step").count()
+    assert steps.agg({"count": "max"}).first()[0] < 2_000
+    ranked, _ = aggregates._ranked_values(values, "_g", "_v")
+    assert [r[0] for r in ranked.orderBy("_v").select("_r").collect()] == list(range(20_001))

@@ -146,3 +146,53 @@ def test_incremental_prompts_resume_and_match_whole_table(spark, tmp_dir):
     resumed = sorted(tuple(r) for r in resumed.drop("steps").collect())
     whole = sorted(tuple(r) for r in whole_table_rules(spark, base).collect())
     assert first == whole and resumed == whole
+
+
+def test_incremental_prompts_follow_late_records(spark, tmp_dir):
+    """A month in the middle changes, then is as before."""
+    from varzea.plans.lookback import peak_columns, rule_codes, with_lookback
+    from varzea.plans.prompting import incremental_prompts
+
+    given = Build(spark, data_dir("sf0.001")).monitoring_table.cache()
+    middle = sorted(r[0] for r in given.select("COMPETENCIA").distinct().collect())[-6]
+    late = F.when(F.col("COMPETENCIA") == middle, F.col("TOTAL_PRODUCAO_AP") * 9 + 500).otherwise(F.col("TOTAL_PRODUCAO_AP"))
+    for monitoring in (given, given.withColumn("TOTAL_PRODUCAO_AP", late), given):
+        lb = with_lookback(monitoring)
+        whole = rule_codes(lb).select("CNES", "COMPETENCIA", "alert_state").join(
+            lb.select("CNES", "COMPETENCIA", *peak_columns(), "is_drop"), ["CNES", "COMPETENCIA"]
+        )
+        got = incremental_prompts(spark, monitoring, tmp_dir).drop("steps")
+        want = sorted(map(tuple, whole.select(*got.columns).collect()), key=str)
+        assert sorted(map(tuple, got.collect()), key=str) == want
+
+
+def test_late_copy_of_corrected_rows_is_ignored(spark, tmp_dir):
+    b = Build(spark, data_dir("sf0.001"))
+    store = MonitoringStore(spark, os.path.join(tmp_dir, "m"), b)
+    adm, prod = b.raw.admissions, b.raw.outpatient_production.limit(0)
+    fewer = adm.filter(F.col("MES_CMPT") != "03")
+
+    def admissions(table):
+        return table.agg(F.sum("TOTAL_INTERNACOES")).first()[0]
+
+    first = admissions(store.refresh(adm, prod, 1))
+    corrected = admissions(store.refresh(fewer, prod, 1))
+    assert corrected < first
+    assert admissions(store.refresh(adm, prod, 2)) == corrected, "the old rows under another number"
+    assert admissions(store.refresh(adm, prod, 1)) == first, "the same batch again takes them back"
+
+
+def test_table_of_changes(spark, tmp_dir, monkeypatch):
+    """A batch stores only its own keys; every third version holds all rows."""
+    from varzea.streaming import sink
+
+    monkeypatch.setattr(sink, "WHOLE_EVERY", 3)
+    t = sink.UpsertTable(os.path.join(tmp_dir, "t"), ["k"])
+    expected = {}
+    for version, changes in enumerate([{"a": 1, None: 5}, {"b": 2}, {"a": 3}, {"c": 4}, {"a": None}]):
+        expected |= changes
+        t.upsert(spark.createDataFrame(list(changes.items()), "k string, x int"), version)
+        assert {r.k: r.x for r in t.read(spark).collect()} == expected
+    sizes = [t.read_version(spark, v).count() for v in t.committed(spark)]
+    assert sizes == [2, 1, 3, 1, 1]
+    assert {r.k: r.x for r in t.read(spark, before=1).collect()} == {"a": 1, None: 5}

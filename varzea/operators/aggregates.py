@@ -84,24 +84,31 @@ def null_share(df: DataFrame, cols=None) -> DataFrame:
     return one.select(rows.alias("r")).select("r.*")
 
 
-STEPS = 1_000
+STEPS = 100
+
+
+def _in_steps(distinct: DataFrame) -> DataFrame:
+    """Distinct values (``_g``, ``_v``) with the number of a ``_step`` in their group.
+
+    A group is cut at ``STEPS`` of its own values, picked by checksum: however the
+    values are spread, about as many fall into each step."""
+    picked = F.row_number().over(Window.partitionBy("_g").orderBy(F.xxhash64("_v"), "_v"))
+    cuts = distinct.select("_g", "_v", picked.alias("_n")).filter(F.col("_n") <= STEPS)
+    cuts = cuts.groupBy(F.col("_g").alias("_of")).agg(F.collect_list("_v").alias("_cuts"))
+    passed = F.size(F.filter("_cuts", lambda cut: cut <= F.col("_v")))
+    return distinct.join(cuts, F.col("_g").eqNullSafe(F.col("_of"))).select(*distinct.columns, passed.alias("_step"))
 
 
 def _ranked_values(df: DataFrame, group: str, value: str):
     """Distinct values with their count ``_c`` and the 0-based rank ``_r`` of
     their first row in the group, and per-group row counts.
 
-    A value that fills half a group is one row here. The span of a group is cut
-    into equal steps; ranks are summed over the steps, then inside each. All of
-    it follows from the values alone, so it does not matter how Spark splits or
-    repeats the work."""
+    A value that fills half a group is one row here. Ranks are summed over the
+    steps of a group, then inside each. All of it follows from the values alone, so
+    it does not matter how Spark splits or repeats the work."""
     v = df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     distinct = v.groupBy("_g", "_v").agg(F.count("*").alias("_c"))
-    spans = distinct.groupBy(F.col("_g").alias("_of")).agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
-    part = F.when(F.col("_high") > F.col("_low"), (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low")))
-    stepped = distinct.join(spans, F.col("_g").eqNullSafe(F.col("_of"))).select(
-        "_g", "_v", "_c", F.coalesce(F.floor(part * STEPS), F.lit(0)).alias("_step")
-    )
+    stepped = _in_steps(distinct)
     before = (Window.unboundedPreceding, -1)
     sizes = stepped.groupBy(F.col("_g").alias("_of"), F.col("_step").alias("_at")).agg(F.sum("_c").alias("_size"))
     offsets = sizes.select(

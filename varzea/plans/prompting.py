@@ -9,6 +9,7 @@ run resumes after its last completed month.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,8 @@ def write_prompt_dataset(prompts: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- month by month
 
+STEP_SCHEMA = "CNES string, COMPETENCIA string, alert_state string, prod_peak_month string, adm_peak_month string, is_drop boolean"
+
 STATE_FIELDS = HISTORY_FIELDS + ["PROCEDIMENTO_AP_PREDOMINANTE"]
 
 
@@ -117,35 +120,40 @@ def incremental_prompts(
 ) -> DataFrame:
     """Prompt rule results built one month at a time under ``work_dir``.
 
-    Months without a committed step are stored partitioned by month; each step
-    reads one of them (partition pruning) and the previous state, writes its
-    results and the new state, then commits a marker. A rerun skips committed
-    months, so a month that arrived since the last run costs one step. A month
-    older than committed ones changes the history of all after it: markers
-    carry a month's place, so those are done again. Returns the union of all
+    Each step reads one month and the previous state, writes its results and the
+    new state, then commits a marker. Months without a committed step are stored
+    partitioned by month, so that a step reads no other.
+
+    Markers name a month by its rows and those of all months before it. So a rerun
+    skips what is still right, a new month costs one step, and when late records
+    change a month, it and all after it are done again. Returns the union of all
     steps with the number of months.
     """
-    months = [r[0] for r in monitoring.select("COMPETENCIA").distinct().orderBy("COMPETENCIA").collect()]
-    tags = {m: f"{m.replace('-', '')}-{place}" for place, m in enumerate(months)}
-    open_ = [m for m in months if not path_exists(spark, os.path.join(work_dir, "done", tags[m]))]
+    rows = F.xxhash64("CNES", *STATE_FIELDS).cast("decimal(20,0)")
+    contents = monitoring.groupBy("COMPETENCIA").agg(F.count("*").alias("n"), F.sum(rows).alias("rows")).orderBy("COMPETENCIA")
+    tags, past = {}, ""
+    for month, n, total in contents.collect():
+        past = hashlib.sha256(f"{past} {month} {n} {total}".encode()).hexdigest()
+        tags[month] = f"{month.replace('-', '')}-{past[:16]}"
+
+    def step_path(kind: str, month: str) -> str:
+        return os.path.join(work_dir, kind, tags[month])
+
+    open_ = [m for m in tags if not path_exists(spark, step_path("done", m))]
     if open_:
         table = scratch_dir(spark, "open-months")
         monitoring.filter(F.col("COMPETENCIA").isin(*open_)).write.partitionBy("COMPETENCIA").parquet(table)
         pending = spark.read.schema(monitoring.schema).parquet(table)
     state = None
-    for m in months:
-        state_path = os.path.join(work_dir, "state", tags[m])
+    for m in tags:
         if m in open_:
             out, new_state = _step(pending.filter(F.col("COMPETENCIA") == m), state, profile)
-            out.write.mode("overwrite").parquet(os.path.join(work_dir, "steps", f"month={m.replace('-', '')}"))
-            new_state.write.mode("overwrite").parquet(state_path)
-            write_marker(spark, os.path.join(work_dir, "done", tags[m]))
-        state = spark.read.parquet(state_path)
-    steps = spark.read.parquet(os.path.join(work_dir, "steps"))
-    return steps.select(
-        "CNES", "COMPETENCIA", "alert_state", "prod_peak_month", "adm_peak_month", "is_drop",
-        F.lit(len(months)).cast("int").alias("steps"),
-    )
+            out.write.mode("overwrite").parquet(step_path("steps", m))
+            new_state.write.mode("overwrite").parquet(step_path("state", m))
+            write_marker(spark, step_path("done", m))
+        state = spark.read.parquet(step_path("state", m))
+    steps = spark.read.schema(STEP_SCHEMA).parquet(*[step_path("steps", m) for m in tags])
+    return steps.withColumn("steps", F.lit(len(tags)).cast("int"))
 
 
 def incremental_monthly_prompts_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from varzea.plans.monitoring import (
     monitoring_table,
 )
 from varzea.sources.files import is_complete, list_names, path_exists, write_marker
-from varzea.streaming.sink import UpsertTable
+from varzea.streaming.sink import VersionedTable
 from varzea.workspace import scratch_dir
 
 SOURCES = {
@@ -147,7 +147,7 @@ class MonitoringStore:
         self.spark = spark
         self.path = path
         self.build = build
-        self.table = UpsertTable(os.path.join(path, "monitoring"), ["CNES", "COMPETENCIA"])
+        self.table = VersionedTable(os.path.join(path, "monitoring"))
 
     def _landed(self, source: str) -> str:
         return os.path.join(self.path, "landed", source)
@@ -158,26 +158,47 @@ class MonitoringStore:
         return rows.filter(F.col("COMPETENCIA").isin(*months)).select(*schema.names)
 
     def current(self) -> DataFrame | None:
-        return self.table.read(self.spark)
+        version = self.table.latest(self.spark)
+        return None if version is None else self.table.read_version(self.spark, version)
+
+    def _contents_of(self, batch_id: int) -> list[str]:
+        """Names of what a batch has landed so far, the latest last."""
+        noted = os.path.join(self.path, "contents", f"{batch_id:012d}")
+        names = list_names(self.spark, noted) if path_exists(self.spark, noted) else []
+        return [name.split("-", 1)[1] for name in sorted(names)]
+
+    def _same_batch(self, batch_id: int, contents: str) -> int | None:
+        """The batch that ``contents`` belong to: ``batch_id`` itself, or an earlier
+        one with the same rows. None if that one was corrected since, so that these
+        are a late copy of replaced rows."""
+        root = os.path.join(self.path, "contents")
+        others = sorted(map(int, list_names(self.spark, root))) if path_exists(self.spark, root) else []
+        landed = {b: self._contents_of(b) for b in others}
+        if batch_id not in landed:
+            for other, past in landed.items():
+                if contents in past:
+                    return other if past[-1] == contents else None
+        if landed.get(batch_id, [None])[-1] != contents:
+            write_marker(self.spark, os.path.join(root, f"{batch_id:012d}", f"{len(landed.get(batch_id, [])):06d}-{contents}"))
+        return batch_id
 
     def refresh(self, admissions_batch: DataFrame, production_batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of raw extracts and return the new table version.
 
         A batch adds to what other batches landed, also within an extract
         month. The same ``batch_id`` again replaces what it landed before, so
-        a rerun changes nothing and a corrected extract takes full effect. A
-        batch with exactly the rows of an earlier one counts as that one again."""
+        a rerun changes nothing and a corrected extract takes full effect. A new
+        batch with exactly the rows of an earlier one counts as that one again; if
+        that one was corrected since, the copy is ignored."""
         b, profile = self.build, self.build.profile
         keys = ["CNES", "COMPETENCIA"]
         facts = {
             "admissions": with_admission_month(admissions_fact(admissions_batch, b.diagnosis_dictionary, profile)),
             "production": production_fact(production_batch, b.procedure_dictionary, profile),
         }
-        contents = os.path.join(self.path, "contents", f"{_contents(admissions_batch)}-{_contents(production_batch)}")
-        if path_exists(self.spark, contents):
-            batch_id = int(min(list_names(self.spark, contents)))
-        else:
-            write_marker(self.spark, os.path.join(contents, f"{batch_id:012d}"))
+        batch_id = self._same_batch(batch_id, f"{_contents(admissions_batch)}-{_contents(production_batch)}")
+        if batch_id is None:
+            return self.current()
         # Keys are noted before anything is replaced: a refresh that stops
         # half-way still knows them when it runs again.
         noted = os.path.join(self.path, "touched", f"{batch_id:012d}")
@@ -201,17 +222,13 @@ class MonitoringStore:
             profile,
         )
         # Touched keys that no longer qualify (no name) must also leave the table.
-        prev_v = self.table.latest(self.spark)
-        version = 0 if prev_v is None else prev_v + 1
-        if prev_v is None:
-            merged = recomputed
-        else:
-            prev = self.table.read(self.spark, prev_v)
-            merged = prev.join(touched, keys, "left_anti").unionByName(recomputed)
-        merged = merged.select(*MONITORING_COLUMNS)
-        merged.write.mode("overwrite").parquet(self.table._version_dir(version))
-        write_marker(self.spark, self.table._marker(version))
-        return self.table.read(self.spark, version)
+        previous = self.current()
+        merged = recomputed
+        if previous is not None:
+            merged = previous.join(touched, keys, "left_anti").unionByName(recomputed)
+        version = len(self.table.committed(self.spark))
+        self.table.commit(merged.select(*MONITORING_COLUMNS), version)
+        return self.table.read_version(self.spark, version)
 
 
 def refresh_result(table: DataFrame) -> DataFrame:
