@@ -11,19 +11,23 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varzea import profile as P
+from varzea.functions import month_key_from_compact
 from varzea.operators.anomalies import abrupt_drop, history_mean, latest_peak
 from varzea.operators.prompts import DEFAULT_TEMPLATE, Template, prompt_id, render_prompt
+from varzea.plans.audits import extract_month
 from varzea.plans.build import Build
+from varzea.plans.cleaning import admissions_fact, production_fact
 from varzea.plans.lookback import HISTORY_SQL, HISTORY_FIELDS, alert_state, peak_columns, rule_codes, with_lookback
 from varzea.plans.sqlkit import with_gold
 from varzea.sources.files import path_exists, write_json_records, write_marker
-from varzea.workspace import scratch_dir
+from varzea.workspace import scratch_dir, stored
 
 
 def prompt_records(lookback: DataFrame, profile: P.Profile = P.DEFAULT, template: Template = DEFAULT_TEMPLATE) -> DataFrame:
@@ -58,6 +62,69 @@ def write_prompt_dataset(prompts: DataFrame, path: str) -> None:
     write_json_records(prompts, path)
 
 
+# ---------------------------------------------------------------- after a new extract
+
+
+def extract_of(raw: DataFrame, source: str) -> Column:
+    """Extract month ``YYYY-MM`` of raw records; those without a valid one count as
+    older than all others."""
+    month = extract_month("ANO_CMPT", "MES_CMPT") if source == "admissions" else month_key_from_compact("CMP")
+    return F.coalesce(month, F.lit(""))
+
+
+def _differs(column: str, kind: T.DataType) -> Column:
+    """Whether ``column`` and ``old_column`` differ; numbers that agree to nine
+    digits are equal, as sums depend on the order of their parts."""
+    new, old = F.col(column), F.col(f"old_{column}")
+    if isinstance(kind, T.DoubleType):
+        close = F.abs(new - old) <= F.greatest(F.abs(new), F.abs(old)) * 1e-9
+        return ~(new.eqNullSafe(old) | F.coalesce(close, F.lit(False)))
+    return ~new.eqNullSafe(old)
+
+
+def outdated_prompts(after: DataFrame, before: DataFrame, rows_back: int = 2) -> DataFrame:
+    """The rows of the monitoring table ``after`` whose prompts are out of date
+    against ``before``: ``new`` rows, ``changed`` ones, and those with one of them
+    among the ``rows_back`` previous rows that their prompt tells of (``history``)."""
+    keys = ["CNES", "COMPETENCIA"]
+    values = [f for f in after.schema if f.name not in keys]
+    old = before.select(*keys, F.lit(True).alias("was_there"), *[F.col(f.name).alias(f"old_{f.name}") for f in values])
+    changed = reduce(lambda a, b: a | b, [_differs(f.name, f.dataType) for f in values])
+    own = F.when(F.col("was_there").isNull(), "new").when(changed, "changed")
+    history = F.count("own").over(Window.partitionBy("CNES").orderBy("COMPETENCIA").rowsBetween(-rows_back, -1))
+    judged = after.join(old, keys, "left").select(*keys, own.alias("own")).withColumn("earlier", history)
+    return judged.select(*keys, F.coalesce("own", F.when(F.col("earlier") > 0, "history")).alias("reason")).filter("reason IS NOT NULL")
+
+
+def prompts_to_renew(build: Build, month: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """What the extract of ``month`` (default: the latest) makes out of date, with
+    the reason, and the prompt records to send to the model again."""
+    facts = {"admissions": build.raw.admissions, "production": build.raw.outpatient_production}
+    dated = {source: raw.withColumn("_extract", extract_of(raw, source)) for source, raw in facts.items()}
+    if month is None:
+        month = max(rows.agg(F.max("_extract")).first()[0] or "" for rows in dated.values())
+
+    def monitoring(chosen: Column) -> DataFrame:
+        kept = {source: rows.filter(chosen).drop("_extract") for source, rows in dated.items()}
+        return build.monitoring_from(
+            admissions_fact(kept["admissions"], build.diagnosis_dictionary, build.profile),
+            production_fact(kept["production"], build.procedure_dictionary, build.profile),
+        )
+
+    after = stored(monitoring(F.col("_extract") <= month), "monitoring-after")
+    renewals = stored(outdated_prompts(after, monitoring(F.col("_extract") < month), build.profile.history_rows), "renewals")
+    lookback = with_lookback(after, build.profile).join(renewals, ["CNES", "COMPETENCIA"], "left_semi")
+    return renewals, prompt_records(lookback, build.profile)
+
+
+def prompts_to_renew_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facility-months whose prompts the latest extract made out of date. Their new
+    prompts are written as JSON lines."""
+    renewals, records = prompts_to_renew(Build(spark, base_dir))
+    write_prompt_dataset(records, scratch_dir(spark, "renewed-prompts"))
+    return renewals
+
+
 # ---------------------------------------------------------------- month by month
 
 STEP_SCHEMA = "CNES string, COMPETENCIA string, alert_state string, prod_peak_month string, adm_peak_month string, is_drop boolean"
