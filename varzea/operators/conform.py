@@ -31,11 +31,6 @@ def select_available(df: DataFrame, required, optional=(), keep_rest: bool = Fal
     return df.select(*chosen)
 
 
-def union_extracts(dfs) -> DataFrame:
-    """Bag union of extracts aligned by column name; absent columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
 def gate(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """Rows passing every ``(name, keep_condition)`` rule; a null condition fails."""
     cond = reduce(lambda a, b: a & b, [F.coalesce(c, F.lit(False)) for _, c in rules])

@@ -23,7 +23,7 @@ from varzea.functions import (
     sentinel_priority,
 )
 from varzea.operators.aggregates import predominant, top_labels
-from varzea.operators.conform import gate, gate_counts
+from varzea.operators.conform import fill_defaults, gate, gate_counts, select_available
 from varzea.plans.cleaning import with_admission_month
 
 KEYS = ["CNES", "COMPETENCIA"]
@@ -135,13 +135,8 @@ def align_facts(adm_monthly: DataFrame, prod_monthly: DataFrame) -> DataFrame:
     a = adm_monthly.drop("ESTACAO_AMAZONICA")
     p = prod_monthly.drop("ESTACAO_AMAZONICA", "n_rows")
     rows = a.join(p, KEYS, "full_outer")
-    return rows.withColumns(
-        {
-            "TOTAL_INTERNACOES": F.coalesce("TOTAL_INTERNACOES", F.lit(0).cast("long")),
-            "INTERNACOES_HIDRICAS": F.coalesce("INTERNACOES_HIDRICAS", F.lit(0).cast("long")),
-            "TOTAL_PRODUCAO_AP": F.coalesce("TOTAL_PRODUCAO_AP", F.lit(0.0)),
-            "SINAIS_FRACOS": F.coalesce("SINAIS_FRACOS", F.lit(P.STABLE_SIGNAL)),
-        }
+    return fill_defaults(
+        rows, {"TOTAL_INTERNACOES": 0, "INTERNACOES_HIDRICAS": 0, "TOTAL_PRODUCAO_AP": 0.0, "SINAIS_FRACOS": P.STABLE_SIGNAL}
     )
 
 
@@ -189,7 +184,7 @@ def monitoring_table(
             "ESTACAO_AMAZONICA": season_of_key("COMPETENCIA", profile.low_water_months),
         }
     )
-    return t.select(*MONITORING_COLUMNS)
+    return select_available(t, MONITORING_COLUMNS)
 
 
 def monitoring_gate(adm_monthly, prod_monthly, facilities, municipalities) -> DataFrame:

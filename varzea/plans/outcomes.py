@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from varzea import profile as P
 from varzea.functions import blank_to_null, month_index, month_key, month_start, to_number, trimmed
+from varzea.operators.conform import select_segment
 from varzea.plans.audits import extract_month
 from varzea.plans.build import Build
 from varzea.plans.lookback import HISTORY_SQL, with_lookback
@@ -242,7 +243,7 @@ def preventable_admission_rates(
     people = raw_municipalities.select(
         trimmed("CO_MUNICIP").alias("CODUFMUN"), F.when((population > 0) & (population < float("inf")), population).alias("population")
     )
-    towns = municipalities.filter(F.col("CODUF") == state_prefix).join(people, "CODUFMUN", "left")
+    towns = select_segment(municipalities, CODUF=state_prefix).join(people, "CODUFMUN", "left")
     cases = preventable_cases(fact, prefixes).groupBy("CODUFMUN", F.year("DT_INTER").alias("year")).agg(F.count(F.lit(1)).alias("cases"))
     # Years are few, so each municipality gets a row for all of them.
     listed = years.agg(F.collect_set("year")).scalar()
