@@ -39,7 +39,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 SHARD_PIECES = 20_000
 CLASSES = 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 BLOCK_CHARS = 2_000_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -67,12 +67,16 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.cached = cached
         self.known: dict[str, bytes] = {"": b""}
         self.marks: dict[str, bytes] = {"": b""}
 
     def _whole(self, chunk: str) -> bytes:
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return b"".join([self.written[i] for i in ids])
 
     def _new(self, chunks: set[str]) -> dict[str, bytes]:
         found, words = {}, {}
@@ -83,8 +87,9 @@ class WordEncoder:
                 continue
             word, marks = plain[1].lower(), plain[2]
             if word not in words:
-                named = word.encode().decode("latin-1").translate(BYTE_NAMES)
-                words[word] = np.array([t.id for t in self.model.tokenize(named)], "<u4").tobytes()
+                # Plain letters are written as they are.
+                named = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+                words[word] = self._bytes([t.id for t in self.model.tokenize(named)])
             if marks not in self.marks:
                 if len(self.marks) > 10_000:
                     self.marks = {"": b""}
