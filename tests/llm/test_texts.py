@@ -226,3 +226,17 @@ def test_tagger_finds_odd_addresses(spark):
         text = f"write to {odd} or see you at 10:30 today" if kind == 0 else f"write to me or see {odd} at 10:30 today"
         start = text.index(odd)
         assert private.tagged_spans([text], [private.pattern_spans(text)], tagger) == [[(kind, start, start + len(odd))]]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_are_those_of_the_tokenizer(name):
+    """Also for a tokenizer that keeps white space and capitals."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["Hello again, World!", "  two  blanks\tand\n\na tab", "É assim; straße (x3).", "", "isn't it's 3.5%"]
+    plain = Tokenizer.from_file(path)
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder = packing.WordEncoder(path)
+    assert list(encoder.encode(texts)) == expected
+    assert encoder.by_chunk == name.startswith("word")

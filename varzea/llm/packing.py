@@ -52,6 +52,11 @@ PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([^A-Za-z0-9' \x80-\U0010ffff
 BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(0, 33), *range(127, 161), 173])}
 
 
+# Shows whether a tokenizer drops white space, lowers letters and parts words from
+# punctuation.
+SAMPLE_TEXT = "Hello, WORLD!  Água fria;\nÉtienne said (twice): straße... naïve? Rivers RISE, and fall."
+
+
 class WordEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
@@ -59,7 +64,8 @@ class WordEncoder:
     ids are those of its blank-separated chunks in a row. Each distinct chunk
     of a block is encoded once; common ones stay cached, up to a fixed number.
     Most chunks are a word and punctuation, which the tokenizer encodes apart:
-    for those its model is asked directly, the rest take the full way."""
+    for those its model is asked directly, the rest take the full way. With a
+    tokenizer that works otherwise, as a sample text shows, whole texts do."""
 
     def __init__(self, path: str, cached: int = CACHED_WORDS):
         from tokenizers import Tokenizer
@@ -71,6 +77,7 @@ class WordEncoder:
         self.cached = cached
         self.known: dict[str, bytes] = {"": b""}
         self.marks: dict[str, bytes] = {"": b""}
+        self.by_chunk = next(self._by_chunk([SAMPLE_TEXT])) == self._whole(SAMPLE_TEXT)
 
     def _whole(self, chunk: str) -> bytes:
         return self._bytes(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
@@ -98,6 +105,9 @@ class WordEncoder:
         return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        return self._by_chunk(texts) if self.by_chunk else map(self._whole, texts)
+
+    def _by_chunk(self, texts: list[str]) -> Iterator[bytes]:
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
         new = self._new(set().union(*chunks).difference(self.known))
         self.known |= new
