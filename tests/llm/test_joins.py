@@ -106,3 +106,16 @@ def test_listed_paths_keep_their_case(spark):
     entries = spark.createDataFrame(listed, "list string, pattern string, added boolean, at timestamp")
     found = {r["page_id"]: r["pattern"] for r in urls.judge_captures(captures, entries).collect()}
     assert found == {1: "example.com/Ads", 2: None, 3: "a.example.com/v1."}
+
+
+@pytest.mark.parametrize("size", [1, 3, 8, 100])
+def test_small_tables_lose_no_neighbour(spark, size):
+    draw = np.random.default_rng(size)
+    vectors = draw.normal(size=(size, 4)).tolist()
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(frame, neighbours.F.col("vec_id") < 3).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    for q in range(min(size, 3)):
+        near = sorted((float(np.linalg.norm(np.subtract(v, vectors[q]))), i) for i, v in enumerate(vectors) if i != q)
+        assert found.get(q, []) == [i for _, i in near[:10]]

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,8 @@ from varzea.llm.tables import corpus_table
 @dataclass(frozen=True)
 class Index:
     """``fitted``: vectors, at most about, from which projections and cuts are
-    taken; ``slice_rows``: vectors that one task holds."""
+    taken; ``slice_rows``: vectors that one task holds. A range has at least
+    ``range_rows`` vectors on average, so small tables have fewer ranges."""
 
     curves: int = 8
     dimensions: int = 16
@@ -42,6 +43,13 @@ class Index:
     reach: int = 2
     fitted: int = 20_000
     slice_rows: int = 20_000
+    range_rows: int = 100
+
+    def fit_to(self, rows: int) -> Index:
+        """The same index for a table of ``rows`` vectors. Where the search around a
+        query covers all ranges, one curve with a single range finds every row."""
+        ranges = min(self.ranges, rows // self.range_rows)
+        return replace(self, ranges=ranges) if ranges > 2 * self.reach + 1 else replace(self, ranges=1, curves=1)
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -139,6 +147,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, index:
     if not common:
         return spark.createDataFrame([], answers)
     clean = clean.filter(F.size("vector") == common["length"])
+    index = index.fit_to(common["n"])
     drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, index.fitted / common["n"])
     sample = clean.filter(drawn).select("vector").toPandas()["vector"]
     sample = np.array(sample.tolist()) if len(sample) else np.eye(2, common["length"])
