@@ -14,9 +14,10 @@ On a cluster this takes four steps. None drops or caps anything:
    more, which are the heads of its short lists. Partners have more than a few
    heads in common, so a document whose heads hardly occur elsewhere has none
    and is done. Of the others, those that meet in a list form a group. Shingles
-   seen often in a sample of the corpus count as frequent and come last, so a
-   passage that many documents share brings no groups together. The sample only
-   orders shingles: the result is the same whatever it holds.
+   are counted over all documents, in a table of fixed size. Frequent ones come
+   last, so a passage that many documents share brings no groups together. The
+   counts only order shingles: those that share a place in the table change the
+   work, not the result.
 3. **Groups.** The heads alone bound how much two documents can share, which
    takes groups apart where documents have a passage in common but no more.
    Texts are sent to what remains, and each group is searched on its own. A group
@@ -28,6 +29,7 @@ On a cluster this takes four steps. None drops or caps anything:
 
 from __future__ import annotations
 
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -47,10 +49,10 @@ PART_DOCUMENTS = 500  # of a larger group, in one task
 SHARED_MEMBERS = 32
 PROBED = 8  # candidates that long lists are probed for
 BROADCAST_IDS = 1_000_000  # rows of two ids, 16 MB
-SAMPLED = 8  # one document in so many orders the shingles
 SPARE = 8  # one shingle in so many is sent beyond what a single common one needs
-FREQUENT = 2  # a shingle this often in the sample is frequent
-SLOTS = 1 << 23  # size of the table of frequent shingles, at any corpus size
+FREQUENT = 8  # documents beyond the usual count of a slot that make it frequent
+SLOTS = 1 << 23  # size of the table of counts, at any corpus size
+SLICES = 64  # parts of that table, added up on their own
 
 
 def least_overlap(n: int) -> int:
@@ -65,20 +67,43 @@ def n_heads(n: int) -> int:
     return n - least_overlap(n) + 1 + n // SPARE if n else 0
 
 
-def frequent_slots(docs: DataFrame) -> np.ndarray:
-    """One bit per slot, set for shingles found often in the sampled documents."""
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents per slot of the shingle table, as compressed slices of it."""
+    table = np.zeros(SLOTS, "uint32")
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            np.add.at(table, np.concatenate(shingle_sets(block)) % SLOTS, 1)
+    for i, part in enumerate(table.reshape(SLICES, -1)):
+        if part.any():
+            kind = np.min_scalar_type(part.max())
+            packed = zlib.compress(part.astype(kind).tobytes(), 1)
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([kind.str]), pa.array([packed])], ["slice", "kind", "counts"])
+
+
+def _frequent_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the slices of all tasks and marks the slots with high counts."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for i, kind, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            part = np.frombuffer(zlib.decompress(counts), kind)
+            sums[i] = sums.get(i, 0) + part.astype("int64")
+    for i, total in sums.items():
+        # Shingles fall into slots by chance, so counts spread by the root of
+        # their median. What stands out from that is a frequent shingle.
+        usual = np.median(total)
+        bits = np.packbits(total >= usual + 4 * np.sqrt(usual) + FREQUENT).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([bits])], ["slice", "bits"])
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(block)))], ["shingle"])
-
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select("text")
-    counts = sample.mapInArrow(shingles, "shingle bigint").groupBy("shingle").agg(F.count("*").alias("n"))
-    slots = counts.filter(F.col("n") >= FREQUENT).select(F.pmod("shingle", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
-    bits = np.zeros(SLOTS, bool)
-    bits[slots.toPandas()["slot"].to_numpy("int64")] = True
-    return np.packbits(bits)
+
+def frequent_slots(docs: DataFrame) -> np.ndarray:
+    """One bit per slot, set for shingles found in many of the documents. The
+    caller receives these bits alone, 1 MB for any corpus."""
+    counts = docs.select("text").mapInArrow(_slot_counts, "slice int, kind string, counts binary")
+    found = counts.repartition(SLICES, "slice").mapInArrow(_frequent_slices, "slice int, bits binary").collect()
+    bits = np.zeros((SLICES, SLOTS // SLICES // 8), "uint8")
+    for row in found:
+        bits[row["slice"]] = np.frombuffer(row["bits"], "uint8")
+    return bits.reshape(-1)
 
 
 def rare_first(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
