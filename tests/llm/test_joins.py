@@ -119,3 +119,15 @@ def test_small_tables_lose_no_neighbour(spark, size):
     for q in range(min(size, 3)):
         near = sorted((float(np.linalg.norm(np.subtract(v, vectors[q]))), i) for i, v in enumerate(vectors) if i != q)
         assert found.get(q, []) == [i for _, i in near[:10]]
+
+
+def test_frequent_shingles_are_counted_in_all_documents(spark):
+    """A passage in 20 documents is frequent wherever they stand; what reaches the
+    caller is one bit a slot."""
+    passage = " ".join(f"shared{i}" for i in range(30))
+    for first in (0, 1_000, 2_000):
+        rows = [(first + i, f"{passage} " + " ".join(f"own{first + i}x{j}" for j in range(40))) for i in range(20)]
+        bits = overlaps.frequent_slots(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert bits.nbytes == overlaps.SLOTS // 8
+        slots = overlaps.shingle_sets(overlaps.pa.array([passage]))[0] % overlaps.SLOTS
+        assert np.unpackbits(bits)[slots].all() and np.unpackbits(bits).sum() == len(slots) == 26
