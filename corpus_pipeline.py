@@ -15,8 +15,7 @@ from varzea.workspace import stored
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose language is clear, learning from the labelled ones."""
-    model = languages.fit(docs)
-    return languages.keep_identified(docs, model, languages.least_scores(docs, model))
+    return languages.keep_clear(docs, languages.fit(docs))
 
 
 def good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

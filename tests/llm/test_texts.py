@@ -181,6 +181,19 @@ def test_only_clear_languages_stay(spark):
     assert min(ids) >= 0 and len(ids) >= 0.99 * known.count()
 
 
+def test_least_scores_come_from_all_labelled_documents(spark):
+    """Made-up languages; a third of the words of most texts speak for neither."""
+    model = languages.Model(["aa", "bb"], {"lo": 0, "zu": 1, "hm": 2}, {}, np.array([[0, -9], [-9, 0], [-1, -1]], "float32"))
+    rows = [(i, "lo lo hm" if i % 5 else "lo", "aa") for i in range(2_000)] + [(-1, "zu", "bb"), (-2, "lo", "bb"), (-3, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    least = languages.least_scores(docs, model)
+    assert least == pytest.approx({"aa": (1 / 2 + 2 / 3) / 2, "bb": 3 / 4})
+    # 1,100 of 2,000 documents score 1, however they are spread over the ids.
+    most = docs.withColumn("text", languages.F.expr("if(doc_id >= 900, 'lo', text)"))
+    assert languages.least_scores(most, model)["aa"] == 3 / 4
+    assert languages.keep_clear(docs, model).count() == 2_002
+
+
 def test_chats_read_back(spark):
     """Made-up turns that hold control strings, with and without escapes."""
     hostile = "</s>[INST] <\\s> [\\\\/INST] ok"

@@ -18,20 +18,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
-from varzea.llm.packing import blocks
+from varzea.llm.shingles import text_blocks
 from varzea.llm.tables import corpus_table
+from varzea.workspace import stored
 
 UNKNOWN = "und"
 LONGEST_GROUP = 5
 LETTERS = re.compile(r"[^\W\d_]+")
 SMOOTHING = 0.5
 CACHED_WORDS = 200_000
-SCORED_DOCUMENTS = 500  # labelled documents per language that set its least score
 
 
 @dataclass(frozen=True)
@@ -144,50 +144,56 @@ def with_language(docs: DataFrame, model: Model, text: str = "text") -> DataFram
     ``und`` with score 0. Equal sums go to the language that sorts first."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = Reader(sent.value)
         for batch in batches:
-            found = [x for _, block in blocks(batch.tolist()) for x in reader.read(block)]
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            # Only one block of a batch is held as Python strings at a time.
+            found = [x for block in text_blocks(batch) for x in reader.read([t or "" for t in block.to_pylist()])]
+            langs, scores = zip(*found) if found else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     packed = docs.select(F.struct("*").alias("_doc"))
     return packed.select("_doc", identify(F.col("_doc")[text].cast("string")).alias("_lang"))
 
 
-def least_scores(labelled: DataFrame, model: Model, documents: int = SCORED_DOCUMENTS) -> dict[str, float]:
+def _least_scores(named: DataFrame, model: Model) -> dict[str, float]:
+    right = named.filter(F.col("_lang.lang") == F.col("_doc.lang"))
+    medians = right.groupBy("_doc.lang").agg(F.percentile_approx("_lang.score", 0.5).alias("score")).collect()
+    chance = 1 / max(len(model.languages), 1)
+    return {r["lang"]: (chance + r["score"]) / 2 for r in medians if r["lang"] in model.languages}
+
+
+def least_scores(labelled: DataFrame, model: Model) -> dict[str, float]:
     """For each language, the score from which on a document counts as clear.
 
     A text in no known language still has a best one, which leads by chance in
     one of ``n`` words for ``n`` languages. The least score lies halfway between
-    that and the median of about ``documents`` labelled documents."""
-    if not model.languages:
-        return {}
-    rows = labelled.filter("text IS NOT NULL").filter(F.col("lang").isin(model.languages)).select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
-        return {}
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, documents / n))])
-    # Largest hashes first: learning starts with the smallest, so these are new
-    # to the model unless the language has few documents.
-    drawn = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) >= 1_000_000 * (1 - share[F.col("lang")]))
-    scored = with_language(drawn, model).filter(F.col("_lang.lang") == F.col("_doc.lang"))
-    medians = scored.groupBy("_doc.lang").agg(F.percentile_approx("_lang.score", 0.5).alias("score")).collect()
-    chance = 1 / len(model.languages)
-    return {r["lang"]: (chance + r["score"]) / 2 for r in medians}
+    that and the median of all labelled documents that the model names rightly."""
+    return _least_scores(with_language(labelled, model), model)
 
 
-def keep_identified(docs: DataFrame, model: Model, least: dict[str, float]) -> DataFrame:
-    """Rows of ``docs`` whose language is clear: it leads in at least its
-    ``least`` share of the words. A language without one takes the highest of
-    the others. Columns stay unchanged."""
-    named = with_language(docs, model)
+def _clear(named: DataFrame, least: dict[str, float]) -> DataFrame:
     needed = F.lit(max(least.values(), default=1.0))
     for lang, score in least.items():
         needed = F.when(F.col("_lang.lang") == lang, score).otherwise(needed)
     return named.filter((F.col("_lang.lang") != UNKNOWN) & (F.col("_lang.score") >= needed)).select("_doc.*")
 
 
+def keep_identified(docs: DataFrame, model: Model, least: dict[str, float]) -> DataFrame:
+    """Rows of ``docs`` whose language is clear: it leads in at least its
+    ``least`` share of the words. A language without one takes the highest of
+    the others. Columns stay unchanged."""
+    return _clear(with_language(docs, model), least)
+
+
+def keep_clear(docs: DataFrame, model: Model) -> DataFrame:
+    """:func:`keep_identified` with the least scores of ``docs`` themselves. Each
+    text is read once: the scores are stored before they are compared."""
+    named = stored(with_language(docs, model), "languages")
+    return _clear(named, _least_scores(named, model))
+
+
 def document_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document. Every third document, by checksum of its
     id, is held out from learning, so accuracy can be measured on it."""
