@@ -141,7 +141,9 @@ def _step(month_rows: DataFrame, state: DataFrame | None, profile: P.Profile) ->
     if state is None:
         joined = month_rows.withColumn("_hist", empty)
     else:
-        joined = month_rows.join(state, "CNES", "left").withColumn("_hist", F.coalesce(F.col("_hist"), empty))
+        # Merged, since the state grows with the facilities: a broadcast would pass
+        # all of it through the driver, month after month.
+        joined = month_rows.join(state.hint("merge"), "CNES", "left").withColumn("_hist", F.coalesce(F.col("_hist"), empty))
     t = joined.withColumns(
         {
             "hist_mean_production": history_mean("_hist", "TOTAL_PRODUCAO_AP"),
@@ -188,14 +190,17 @@ def incremental_prompts(
     """Prompt rule results built one month at a time under ``work_dir``.
 
     Each step reads one month and the previous state, writes its results and the
-    new state, then commits a marker. Months without a committed step are stored
-    partitioned by month, so that a step reads no other.
+    new state, then commits a marker. The table is first stored partitioned by
+    month: it is built once, and a step reads no other month.
 
     Markers name a month by its rows and those of all months before it. So a rerun
     skips what is still right, a new month costs one step, and when late records
     change a month, it and all after it are done again. Returns the union of all
     steps with the number of months.
     """
+    table = scratch_dir(spark, "months")
+    monitoring.write.partitionBy("COMPETENCIA").parquet(table)
+    monitoring = spark.read.schema(monitoring.schema).parquet(table)
     rows = F.xxhash64("CNES", *STATE_FIELDS).cast("decimal(20,0)")
     contents = monitoring.groupBy("COMPETENCIA").agg(F.count("*").alias("n"), F.sum(rows).alias("rows")).orderBy("COMPETENCIA")
     tags, past = {}, ""
@@ -207,14 +212,10 @@ def incremental_prompts(
         return os.path.join(work_dir, kind, tags[month])
 
     open_ = [m for m in tags if not path_exists(spark, step_path("done", m))]
-    if open_:
-        table = scratch_dir(spark, "open-months")
-        monitoring.filter(F.col("COMPETENCIA").isin(*open_)).write.partitionBy("COMPETENCIA").parquet(table)
-        pending = spark.read.schema(monitoring.schema).parquet(table)
     state = None
     for m in tags:
         if m in open_:
-            out, new_state = _step(pending.filter(F.col("COMPETENCIA") == m), state, profile)
+            out, new_state = _step(monitoring.filter(F.col("COMPETENCIA") == m), state, profile)
             out.write.mode("overwrite").parquet(step_path("steps", m))
             new_state.write.mode("overwrite").parquet(step_path("state", m))
             write_marker(spark, step_path("done", m))
