@@ -6,11 +6,14 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from varzea import profile as P
+from varzea.plans import prompting
 from varzea.plans.audits import extract_month
 from varzea.plans.build import Build
 from varzea.plans.stores import MonitoringStore, extract_materialization, land_extracts, read_extracts
 from varzea.sources.tables import read_table
 from varzea.streaming import jobs as S
+from varzea.workspace import in_parts, stored
 
 
 def land(df, path):
@@ -196,3 +199,25 @@ def test_table_of_changes(spark, tmp_dir, monkeypatch):
     sizes = [t.read_version(spark, v).count() for v in t.committed(spark)]
     assert sizes == [2, 1, 3, 1, 1]
     assert {r.k: r.x for r in t.read(spark, before=1).collect()} == {"a": 1, None: 5}
+
+
+def test_rows_of_one_large_file_are_dealt_before_a_partitioned_write(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        rows = spark.range(50_000).select("id", F.lit("2025-01").alias("a.month")).coalesce(1)
+        sizes = in_parts(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) < 25_000
+
+
+def test_monthly_state_is_not_broadcast(spark):
+    table = stored(Build(spark, data_dir("sf0.001")).monitoring_table, "monitoring")
+    months = sorted(r[0] for r in table.select("COMPETENCIA").distinct().collect())[:2]
+    first, second = (table.filter(F.col("COMPETENCIA") == m) for m in months)
+    _, state = prompting._step(first, None, P.DEFAULT)
+    out, _ = prompting._step(second, stored(state, "state"), P.DEFAULT)
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

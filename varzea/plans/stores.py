@@ -34,7 +34,7 @@ from varzea.plans.monitoring import (
 )
 from varzea.sources.files import is_complete, list_names, path_exists, write_marker
 from varzea.streaming.sink import VersionedTable
-from varzea.workspace import scratch_dir
+from varzea.workspace import in_parts, scratch_dir
 
 SOURCES = {
     "admissions": ("admissions", lambda: extract_month("ANO_CMPT", "MES_CMPT")),
@@ -73,7 +73,8 @@ def land_extracts(
     complete = is_complete(spark, path)
     missing = [m for m in wanted if not complete or not path_exists(spark, landed(m))]
     if missing:
-        writer = rows.filter(F.col("extract_month").isin(*missing)).write.mode("overwrite").partitionBy("extract_month")
+        dealt = in_parts(rows.filter(F.col("extract_month").isin(*missing)))
+        writer = dealt.write.mode("overwrite").partitionBy("extract_month")
         writer.option("partitionOverwriteMode", "dynamic" if complete else "static").parquet(path)
         for m in missing:
             write_marker(spark, landed(m))

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +39,13 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "varzea", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def in_parts(df: DataFrame) -> DataFrame:
+    """``df`` dealt by its values into parts of bounded size, before a write that
+    sorts each task's rows in memory, such as one partitioned by a column. A scan
+    gives a task as much as a row group of the file holds."""
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in df.columns])
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read again: its lineage ends
     there, and lost executors cost no recomputation."""
