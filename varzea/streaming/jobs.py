@@ -27,6 +27,7 @@ from varzea.plans.cleaning import admissions_fact, production_fact, with_admissi
 from varzea.plans.monitoring import named_facilities
 from varzea.sources.files import META_TYPE
 from varzea.streaming.sink import UpsertTable
+from varzea.workspace import stored
 
 ADMISSION_COLUMNS = (
     "N_AIH", "IDENT", "CNES", "MUNIC_RES", "MUNIC_MOV", "DIAG_PRINC", "DIAG_SECUN", "DT_INTER", "DT_SAIDA",
@@ -60,6 +61,11 @@ def read_landing(spark: SparkSession, source_dir: str, schema: T.StructType, fil
     )
 
 
+def static(dimension: DataFrame) -> DataFrame:
+    """``dimension`` built once for a run; otherwise each micro-batch builds it anew."""
+    return stored(dimension, "stream-dimension")
+
+
 def _run(agg: DataFrame, checkpoint: str, handler, once: bool = True):
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -79,11 +85,12 @@ def admissions_monthly_stream(
     work_dir: str,
     profile: P.Profile = P.DEFAULT,
     once: bool = True,
+    files_per_batch: int = 1,
 ):
     """Facility-month admission counts, water-borne counts and stay totals,
     kept current as admission extracts land. Returns the output table."""
     out = UpsertTable(os.path.join(work_dir, "table"), ["CNES", "COMPETENCIA"])
-    fact = with_admission_month(admissions_fact(read_landing(spark, source_dir, ADMISSIONS_SCHEMA), diagnoses, profile))
+    fact = with_admission_month(admissions_fact(read_landing(spark, source_dir, ADMISSIONS_SCHEMA, files_per_batch), static(diagnoses), profile))
     agg = fact.groupBy("CNES", "COMPETENCIA").agg(
         F.count(F.lit(1)).alias("TOTAL_INTERNACOES"),
         F.count_if(is_waterborne("DIAG_PRINC", profile.waterborne_prefixes)).alias("INTERNACOES_HIDRICAS"),
@@ -114,11 +121,12 @@ def production_monthly_stream(
     work_dir: str,
     profile: P.Profile = P.DEFAULT,
     once: bool = True,
+    files_per_batch: int = 1,
 ):
     """Facility-month marker production totals and row counts, counted in the
     service month whatever the processing month."""
     out = UpsertTable(os.path.join(work_dir, "table"), ["CNES", "COMPETENCIA"])
-    fact = production_fact(read_landing(spark, source_dir, PRODUCTION_SCHEMA), procedures, profile)
+    fact = production_fact(read_landing(spark, source_dir, PRODUCTION_SCHEMA, files_per_batch), static(procedures), profile)
     agg = fact.groupBy("CNES", "COMPETENCIA").agg(
         F.sum("QT_APROV").alias("TOTAL_PRODUCAO_AP"), F.count(F.lit(1)).alias("n_rows")
     )
@@ -146,6 +154,7 @@ def pressure_status_stream(
     work_dir: str,
     profile: P.Profile = P.DEFAULT,
     once: bool = True,
+    files_per_batch: int = 1,
 ):
     """Bed-pressure status per facility-month from both fact streams.
 
@@ -155,17 +164,18 @@ def pressure_status_stream(
     """
     out = UpsertTable(os.path.join(work_dir, "table"), ["CNES", "COMPETENCIA"])
     adm = with_admission_month(
-        admissions_fact(read_landing(spark, admissions_dir, ADMISSIONS_SCHEMA), diagnoses, profile)
+        admissions_fact(read_landing(spark, admissions_dir, ADMISSIONS_SCHEMA, files_per_batch), static(diagnoses), profile)
     ).select("CNES", "COMPETENCIA", F.lit(1).alias("_adm"), F.lit(0.0).alias("_prod"))
-    prod = production_fact(read_landing(spark, production_dir, PRODUCTION_SCHEMA), procedures, profile).select(
+    prod = production_fact(read_landing(spark, production_dir, PRODUCTION_SCHEMA, files_per_batch), static(procedures), profile).select(
         "CNES", "COMPETENCIA", F.lit(0).alias("_adm"), F.col("QT_APROV").alias("_prod")
     )
     agg = adm.unionByName(prod).groupBy("CNES", "COMPETENCIA").agg(
         F.sum("_adm").alias("TOTAL_INTERNACOES"), F.sum("_prod").alias("TOTAL_PRODUCAO_AP")
     )
-    dims = named_facilities(facilities, municipalities).filter(
+    named = named_facilities(facilities, municipalities).filter(
         F.col("NO_MUNICIPIO").isNotNull() & F.col("NO_ESTABELECIMENTO").isNotNull()
-    ).select("CNES", "CAPACIDADE_REAL_SUS")
+    )
+    dims = static(named.select("CNES", "CAPACIDADE_REAL_SUS"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.join(dims, "CNES")
@@ -200,13 +210,14 @@ def sentinel_alerts_stream(
     work_dir: str,
     profile: P.Profile = P.DEFAULT,
     once: bool = True,
+    files_per_batch: int = 1,
 ):
     """Sentinel-disease cases per facility, month and sentinel, with the first
     extract month that carried one; a new key is also appended once to an
     alert log. Returns ``(cases table, alert log)``."""
     table = UpsertTable(os.path.join(work_dir, "table"), ["CNES", "COMPETENCIA", "sentinel"])
     log = UpsertTable(os.path.join(work_dir, "alerts"), ["CNES", "COMPETENCIA", "sentinel"])
-    fact = admissions_fact(read_landing(spark, source_dir, ADMISSIONS_SCHEMA), diagnoses, profile).withColumn(
+    fact = admissions_fact(read_landing(spark, source_dir, ADMISSIONS_SCHEMA, files_per_batch), static(diagnoses), profile).withColumn(
         "_extract", extract_month("ANO_CMPT", "MES_CMPT")
     )
     code = sentinel_prefix("DIAG_PRINC", profile.sentinels)
@@ -231,11 +242,11 @@ def sentinel_alerts_stream(
 # ---------------------------------------------------------------- replies
 
 
-def reply_recovery_stream(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True):
+def reply_recovery_stream(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True, files_per_batch: int = 1):
     """Recovered assessments kept current as replies land; a later successful
     attempt replaces an earlier one, whatever their arrival order."""
     out = UpsertTable(os.path.join(work_dir, "table"), ["id"])
-    replies = read_landing(spark, source_dir, MODEL_OUTPUT_SCHEMA).filter(F.col("response_text").isNotNull())
+    replies = read_landing(spark, source_dir, MODEL_OUTPUT_SCHEMA, files_per_batch).filter(F.col("response_text").isNotNull())
     rec = replies.withColumn("_rec", recover_json("response_text"))
     item = F.struct(
         F.col("attempt"),
