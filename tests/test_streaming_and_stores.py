@@ -39,6 +39,23 @@ def test_admission_stream_restart_counts_each_row_once(spark, tmp_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_state_has_no_more_partitions_than_cores(spark, tmp_dir):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        # A made-up reply.
+        reply = [("a", 1, '{"nivel_alerta": "ALTO"}')]
+        rows = spark.createDataFrame(reply, "id string, attempt int, response_text string")
+        land(rows, os.path.join(tmp_dir, "landing"))
+        table = S.reply_recovery_stream(spark, os.path.join(tmp_dir, "landing"), os.path.join(tmp_dir, "job"))
+        assert [(r["id"], r["nivel_alerta"]) for r in table.read(spark).collect()] == [("a", "ALTO")]
+        parts = [p for p in os.listdir(os.path.join(tmp_dir, "job", "checkpoint", "state", "0")) if p.isdigit()]
+        assert 1 <= len(parts) <= spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_replayed_batch_rewrites_the_same_version(spark, tmp_dir):
     from varzea.streaming.sink import UpsertTable
 

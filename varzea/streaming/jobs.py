@@ -29,6 +29,8 @@ from varzea.sources.files import META_TYPE
 from varzea.streaming.sink import UpsertTable
 from varzea.workspace import stored
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 ADMISSION_COLUMNS = (
     "N_AIH", "IDENT", "CNES", "MUNIC_RES", "MUNIC_MOV", "DIAG_PRINC", "DIAG_SECUN", "DT_INTER", "DT_SAIDA",
     "IDADE", "SEXO", "ESPEC", "VAL_TOT", "MORTE", "ANO_CMPT", "MES_CMPT",
@@ -67,9 +69,17 @@ def static(dimension: DataFrame) -> DataFrame:
 
 
 def _run(agg: DataFrame, checkpoint: str, handler, once: bool = True):
+    """Starts the stream. Each micro-batch loads and stores every partition of the
+    state, however few rows it has, so there is one for each core and no more."""
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    spark = agg.sparkSession
+    usual = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, str(min(int(usual), spark.sparkContext.defaultParallelism)))
+    try:
+        query = writer.start()  # keeps the settings of this moment
+    finally:
+        spark.conf.set(PARTITIONS, usual)
     if once:
         query.awaitTermination()
     return query
