@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from varzea.llm import neighbours, overlaps, urls
+from varzea.llm import components, neighbours, overlaps, urls
 
 
 def _shingles(text):
@@ -131,3 +131,28 @@ def test_frequent_shingles_are_counted_in_all_documents(spark):
         assert bits.nbytes == overlaps.SLOTS // 8
         slots = overlaps.shingle_sets(overlaps.pa.array([passage]))[0] % overlaps.SLOTS
         assert np.unpackbits(bits)[slots].all() and np.unpackbits(bits).sum() == len(slots) == 26
+
+
+def test_documents_stay_only_in_groups_that_partners_need(spark):
+    """Sets 5 and 6 share nearly all heads, as do 7 and 8. Each also shares one with
+    set 1, too few for partners, so that does not bring them together."""
+    pairs = [(5, 100), (6, 100), (7, 200), (8, 200)]
+    rows = [(i, 80, [i, *range(first, first + 30)]) for i, first in pairs] + [(1, 80, [i for i, _ in pairs])]
+    groups = overlaps._meeting(spark.createDataFrame(rows, "id long, n long, heads array<int>"))
+    assert sorted(map(tuple, groups.collect())) == [(5, 5), (5, 6), (7, 7), (7, 8)]
+
+
+def test_equal_upper_halves_of_heads_lose_no_link():
+    """The last heads of both sets look alike, though they are not."""
+    heads = [np.array([2, 4, 6, 8], "int16"), np.array([2, 4, 8, 8], "int16")]
+    assert overlaps.possible_classes(np.array([8, 8]), heads).tolist() == [0, 0]
+
+
+def test_links_in_star_form_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or df.localCheckpoint())
+    stars = spark.createDataFrame([(2, 1), (3, 1), (5, 4)], "a long, b long")
+    found = components.connected_components(stars)
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)] and len(written) == 1
+    chain = spark.createDataFrame([(i + 1, i) for i in range(20)], "a long, b long")
+    assert {tuple(r) for r in components.connected_components(chain).collect()} == {(i, 0) for i in range(21)}

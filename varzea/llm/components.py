@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from varzea.workspace import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node either hangs on one other or has others hanging on it."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+    return ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).filter("ups > least").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(``id``, ``component``) for every end of ``links`` (``a``, ``b``); the
     component is the smallest id that can be reached.
@@ -17,10 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     hangs on the smallest of its component. The links stay distributed: minima
     are taken before the shuffle, and a node with many links is split by
     adaptive skew handling. Each round is stored, so lost executors cost
-    nothing."""
+    nothing. Links that are in that form already take no round."""
     edges = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -28,9 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(least, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = stored(small.unionByName(least.select("a", F.col("low").alias("b"))).distinct(), "links")
-        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == seen:
-            break
-        seen = state
     roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

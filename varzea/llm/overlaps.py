@@ -231,7 +231,8 @@ def possible_classes(sizes: np.ndarray, heads: list[np.ndarray]) -> np.ndarray:
 
     Heads are the first shingles in an order common to all. Up to where the
     shorter heads of a pair end, both are known, so what they share is counted.
-    Beyond, they share at most what is left of either."""
+    Beyond, they share at most what is left of either. Different shingles may come
+    as equal heads, which only raises the bound."""
     owner = np.repeat(np.arange(len(heads)), [len(h) for h in heads])
     _, column, often = np.unique(np.concatenate(heads), return_inverse=True, return_counts=True)
     several = often[column] > 1
@@ -246,7 +247,7 @@ def possible_classes(sizes: np.ndarray, heads: list[np.ndarray]) -> np.ndarray:
     last = np.array([r[-1] for r in ranks])
     seen = np.array([np.searchsorted(r, last) for r in ranks])  # heads of a row before the last head of a column
     np.fill_diagonal(seen, [len(h) for h in heads])
-    left = sizes[:, None] - np.where(last[:, None] <= last, np.diag(seen)[:, None], seen)
+    left = sizes[:, None] - np.where(last[:, None] < last, np.diag(seen)[:, None], seen)
     overlap = -(-PERCENT * (sizes[:, None] + sizes) // (100 + PERCENT))
     possible = (shared >= np.maximum(overlap - np.minimum(left, left.T), 1)) & (overlap <= np.minimum(sizes[:, None], sizes))
     np.fill_diagonal(possible, True)
@@ -337,8 +338,9 @@ def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _apart(slots: DataFrame, sets: DataFrame) -> DataFrame:
     """Classes (``slot``, ``low``, ``id``) of documents that could link within each
-    slot (``slot``, ``id``), judged by their heads."""
-    with_heads = sets.join(_sent(stored(slots, "slots")), "id").select("slot", "id", "n", "heads")
+    slot (``slot``, ``id``), judged by the upper half of their heads."""
+    half = F.expr("transform(heads, h -> cast((shiftright(h, 16) & -2) | (h & 1) AS smallint))")
+    with_heads = sets.withColumn("heads", half).join(_sent(stored(slots, "slots")), "id").select("slot", "id", "n", "heads")
     tasks = _tasks(sets)
     return with_heads.repartition(tasks, "slot").sortWithinPartitions("slot", "id").mapInArrow(_split_groups, "slot bigint, low bigint, id bigint")
 
@@ -367,13 +369,13 @@ def _linked_in_slices(large: DataFrame, sets: DataFrame, docs: DataFrame) -> Dat
     return _links(_apart(slots, sets).select(F.xxhash64("slot", "low").alias("slot"), "id"), docs)
 
 
-def _linked_with_others(large: DataFrame, found: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked_with_others(large: DataFrame, components: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between the largest known component of each large group and the
     documents outside it, and among those.
 
-    ``found`` are the links so far. Blocks of outside documents meet slices of the
+    ``components`` are those of the links so far. Blocks of outside documents meet slices of the
     whole group, so every pair with one of them is searched."""
-    known = large.join(connected_components(found), "id", "left").withColumn("known", F.coalesce("component", "id"))
+    known = large.join(components, "id", "left").withColumn("known", F.coalesce("component", "id"))
     known = stored(known.select("low", "id", "known"), "known")
     counts = known.groupBy("low", "known").agg(F.count("*").alias("n"))
     groups = counts.groupBy("low").agg(F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("size"))
@@ -408,11 +410,15 @@ def _meeting(sets: DataFrame) -> DataFrame:
     along = Window.partitionBy("head").orderBy("id")
     first = F.first("id").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     met = heads.select("id", first.alias("low"), F.lead("id").over(along).alias("next")).filter("id != low OR next IS NOT NULL")
-    met = stored(met.groupBy("low", "id").agg(F.count("*").alias("common")), "met")
-    # The smallest partner of a set has T shingles.
-    enough = F.expr(f"common > ({PERCENT} * n + 99) div 100 div {SPARE}")
-    common = met.groupBy("id").agg(F.sum("common").alias("common"))
-    open_ = met.join(common.join(sets.select("id", "n"), "id").filter(enough).select("id"), "id", "left_semi").select("low", "id")
+    met = met.groupBy("low", "id").agg(F.count("*").alias("common"))
+    # The smallest partner of a set has T shingles, which tells how many heads they
+    # share at least. Of the groups that hold them, the last by name is one where
+    # this group and those before it have as many heads of either set. So the first
+    # groups of a set, up to that number, can be left out.
+    so_far = F.sum("common").over(Window.partitionBy("id").orderBy("low"))
+    enough = F.expr(f"so_far > ({PERCENT} * n + 99) div 100 div {SPARE}")
+    open_ = met.withColumn("so_far", so_far).join(sets.select("id", "n"), "id").filter(enough).select("low", "id")
+    open_ = stored(open_, "met")
     named = open_.groupBy("low").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     return open_.join(named, "low").select(F.col("first").alias("low"), "id").distinct()
 
@@ -440,8 +446,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     large = stored(sized.filter(F.col("size") > GROUP_DOCUMENTS).select("low", "id"), "large")
     if not large.isEmpty():
         found = found.unionByName(_linked_in_slices(large, sets, docs))
-        found = found.unionByName(_linked_with_others(large, found, sets, docs))
     components = connected_components(found)
+    if not large.isEmpty():
+        others = _linked_with_others(large, components, sets, docs)
+        if not others.isEmpty():
+            known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.unionByName(others))
     named = sets.select(*name, "id").join(components, "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))
     return keyed.select("doc_id", *name).join(named, name, "left").select(
         "doc_id",
