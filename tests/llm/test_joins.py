@@ -156,3 +156,28 @@ def test_links_in_star_form_take_no_round(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)] and len(written) == 1
     chain = spark.createDataFrame([(i + 1, i) for i in range(20)], "a long, b long")
     assert {tuple(r) for r in components.connected_components(chain).collect()} == {(i, 0) for i in range(21)}
+
+
+def test_joins_by_id_broadcast_no_table_of_ids(spark):
+    """What is broadcast has a fixed size, however many ids are joined."""
+    docs = spark.range(100).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    members = spark.range(0, 200, 2).selectExpr("id % 3 AS slot", "id")
+    joined = overlaps._with_texts(members, docs)
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [id" in plan
+    assert not re.search(r"BroadcastHashJoin \[id", plan)
+    assert sorted(map(tuple, joined.collect())) == sorted((i % 3, i, f"text {i}") for i in range(0, 100, 2))
+
+
+def test_components_broadcast_no_links(spark, monkeypatch):
+    plans = []
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return stored(df, job)
+
+    stored = components.stored
+    monkeypatch.setattr(components, "stored", noted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(5)], "a long, b long")
+    assert {tuple(r) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(6)}
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)

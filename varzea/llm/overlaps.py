@@ -25,6 +25,9 @@ On a cluster this takes four steps. None drops or caps anything:
    the group. Through those, near copies by the thousand become one component. Any
    document left outside it is then searched against all of its group.
 4. **Components** of all links, then back to the copies.
+
+Tables of ids are joined by merging (``hint("merge")``). Ids compress so well that
+Spark would take large ones for small and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ GROUP_DOCUMENTS = 1_000
 PART_DOCUMENTS = 500  # of a larger group, in one task
 SHARED_MEMBERS = 32
 PROBED = 8  # candidates that long lists are probed for
-BROADCAST_IDS = 1_000_000  # rows of two ids, 16 MB
+MARK_ROWS = 1 << 17  # rows of 64 marks each that are sent ahead of a join, at any corpus size
 SPARE = 8  # one shingle in so many is sent beyond what a single common one needs
 FREQUENT = 8  # documents beyond the usual count of a slot that make it frequent
 SLOTS = 1 << 23  # size of the table of counts, at any corpus size
@@ -316,10 +319,16 @@ def _search_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _sent(rows: DataFrame) -> DataFrame:
-    """``rows`` of ids, marked for broadcast if few enough. Beyond that size
-    the join shuffles; the result is the same."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else rows
+def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Inner join of ``rows`` with a few of their ``ids``, by ``id``.
+
+    Both sides are shuffled, so nobody holds all ids. To leave most other rows out
+    of that, each id first sets one of 8 million marks. These alone are broadcast.
+    Ids may share a mark, which lets a row through to the join in vain."""
+    place, bit = f"shiftrightunsigned(xxhash64(id), 6) % {MARK_ROWS}", "cast(xxhash64(id) & 63 AS int)"
+    marks = ids.groupBy(F.expr(place).alias("_place")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("_marks"))
+    marked = rows.withColumn("_place", F.expr(place)).join(F.broadcast(marks), "_place").filter(f"getbit(_marks, {bit}) = 1")
+    return marked.drop("_place", "_marks").join(ids.hint("merge"), "id")
 
 
 def _tasks(df: DataFrame) -> int:
@@ -333,14 +342,14 @@ def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
     partition, ascending by id."""
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     tasks = _tasks(docs)
-    return texts.join(_sent(members), "id").select("slot", "id", "text").repartition(tasks, "slot").sortWithinPartitions("slot", "id")
+    return _chosen(texts, members).select("slot", "id", "text").repartition(tasks, "slot").sortWithinPartitions("slot", "id")
 
 
 def _apart(slots: DataFrame, sets: DataFrame) -> DataFrame:
     """Classes (``slot``, ``low``, ``id``) of documents that could link within each
     slot (``slot``, ``id``), judged by the upper half of their heads."""
     half = F.expr("transform(heads, h -> cast((shiftright(h, 16) & -2) | (h & 1) AS smallint))")
-    with_heads = sets.withColumn("heads", half).join(_sent(stored(slots, "slots")), "id").select("slot", "id", "n", "heads")
+    with_heads = _chosen(sets.withColumn("heads", half), stored(slots, "slots")).select("slot", "id", "n", "heads")
     tasks = _tasks(sets)
     return with_heads.repartition(tasks, "slot").sortWithinPartitions("slot", "id").mapInArrow(_split_groups, "slot bigint, low bigint, id bigint")
 
@@ -375,13 +384,13 @@ def _linked_with_others(large: DataFrame, components: DataFrame, sets: DataFrame
 
     ``components`` are those of the links so far. Blocks of outside documents meet slices of the
     whole group, so every pair with one of them is searched."""
-    known = large.join(components, "id", "left").withColumn("known", F.coalesce("component", "id"))
+    known = large.join(components.hint("merge"), "id", "left").withColumn("known", F.coalesce("component", "id"))
     known = stored(known.select("low", "id", "known"), "known")
     counts = known.groupBy("low", "known").agg(F.count("*").alias("n"))
     groups = counts.groupBy("low").agg(F.max(F.struct("n", "known")).alias("main"), F.sum("n").alias("size"))
     groups = groups.withColumn("outside", F.col("size") - F.col("main.n")).filter("outside > 0")
     groups = groups.select("low", F.col("main.known").alias("main"), _parts("size").alias("slices"), _parts("outside").alias("blocks"))
-    placed = known.join(groups, "low")
+    placed = known.join(groups.hint("merge"), "low")
 
     def numbers(count: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
@@ -398,7 +407,7 @@ def _links(slots: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("low").agg(F.count("*").alias("size"))
+    return members.groupBy("low").agg(F.count("*").alias("size")).hint("merge")
 
 
 def _meeting(sets: DataFrame) -> DataFrame:
@@ -420,7 +429,7 @@ def _meeting(sets: DataFrame) -> DataFrame:
     open_ = met.withColumn("so_far", so_far).join(sets.select("id", "n"), "id").filter(enough).select("low", "id")
     open_ = stored(open_, "met")
     named = open_.groupBy("low").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return open_.join(named, "low").select(F.col("first").alias("low"), "id").distinct()
+    return open_.join(named.hint("merge"), "low").select(F.col("first").alias("low"), "id").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -452,7 +461,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         if not others.isEmpty():
             known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.unionByName(others))
-    named = sets.select(*name, "id").join(components, "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))
+    named = sets.select(*name, "id").join(components.hint("merge"), "id", "left").select(*name, F.coalesce("component", "id").alias("component_id"))
     return keyed.select("doc_id", *name).join(named, name, "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
@@ -470,7 +479,7 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     stays, once, with its columns unchanged. Documents without text or id link
     with nothing and stay."""
     found = similar_documents(docs)
-    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct()
+    extra = found.filter("doc_id != component_id").select(F.col("doc_id").alias("_extra")).distinct().hint("merge")
     packed = docs.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
     left = packed.join(extra, F.col("_id") == F.col("_extra"), "left_anti")
     repeat = F.row_number().over(Window.partitionBy("_id").orderBy("_text"))
